@@ -122,8 +122,11 @@ def newest_event_rows(silver_events: DataFrame) -> DataFrame:
     )
 
 
-def flatten_invitee_events(deliveries: DataFrame) -> DataFrame:
-    """Webhook deliveries to the clean invitee-events columns, one row per delivery."""
+def flatten_invitee_events(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Webhook deliveries to the clean invitee-events columns, one row per delivery.
+
+    Columns named in ``keep`` are carried through unchanged after the clean ones.
+    """
     p = F.col("payload")
     se = p.getField("scheduled_event")
     members = se.getField("event_memberships")
@@ -146,6 +149,7 @@ def flatten_invitee_events(deliveries: DataFrame) -> DataFrame:
         se.getField("event_type").alias("event_type_uri"),
         first_member_field(members, "user_email").alias("organizer_email"),
         first_member_field(members, "user_name").alias("organizer_name"),
+        *keep,
     )
 
 

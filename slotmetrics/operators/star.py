@@ -8,6 +8,8 @@ event types.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def scheduled_events_fact(silver_events: DataFrame, dim: DataFrame) -> DataFrame
     )
 
 
-def webhook_invitee_fact(silver_invitees: DataFrame, dim: DataFrame) -> DataFrame:
+def webhook_invitee_fact(silver_invitees: DataFrame, dim: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every delivery with its channel and campaign; nothing is dropped.
 
     The real-time ingestion timestamp is the landing time carried by the data,
@@ -79,7 +81,7 @@ def webhook_invitee_fact(silver_invitees: DataFrame, dim: DataFrame) -> DataFram
         "ingestion_date", "webhook_event", "webhook_created_at", "invitee_email",
         "invitee_name", "invitee_created_at", "invitee_status", "rescheduled", "timezone",
         "event_id", "event_name", "start_time", "end_time", "event_type_uri",
-        "organizer_email", "organizer_name", "channel", "campaign",
+        "organizer_email", "organizer_name", "channel", "campaign", *keep,
     )
 
 

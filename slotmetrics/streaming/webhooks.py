@@ -86,7 +86,7 @@ def start_live_bookings_hourly(
     delivery can change it.
     """
     raw = _with_copy_key(read_landed_webhooks(spark, landing))
-    rows = webhook_invitee_fact(flatten_invitee_events(raw).withColumn("_copy_key", F.col("_copy_key")), dim)
+    rows = webhook_invitee_fact(flatten_invitee_events(raw, keep=["_copy_key"]), dim, keep=["_copy_key"])
     timed = rows.where(F.col("webhook_created_at").isNotNull())
     lag = F.unix_micros("real_time_ingestion_timestamp") - F.unix_micros("webhook_created_at")
     is_late = lag > F.lit(LATE_AFTER_SECONDS * 1_000_000)
@@ -132,12 +132,17 @@ def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     Read with the state data source from the checkpoint; together with the
     written hours this gives the counts of everything that has arrived.
     """
-    state = spark.read.format("statestore").option("operatorId", 1).load(f"{checkpoint}/windows")
+    operators = spark.read.format("state-metadata").load(f"{checkpoint}/windows").collect()
+    aggregate = [r["operatorId"] for r in operators if r["operatorName"] == "stateStoreSave"]
+    state = spark.read.format("statestore").option("operatorId", aggregate[0]).load(f"{checkpoint}/windows")
+    # The state holds one count buffer per aggregate, in the order they were declared.
+    # A struct cast is positional, which names the two buffers.
+    named = F.col("value").cast("struct<created:bigint,canceled:bigint>")
     counts = state.select(
         F.col("key.window.start").alias("window_start"),
         F.col("key.channel").alias("channel"),
-        F.col("value").getItem(0).alias("created"),
-        F.col("value").getItem(1).alias("canceled"),
+        named.getField("created").alias("created"),
+        named.getField("canceled").alias("canceled"),
     )
     return counts.withColumn("net", F.col("created") - F.col("canceled"))
 
@@ -197,18 +202,6 @@ def read_invitee_state(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*STATE_COLUMNS)
 
 
-def _first_copy(key: tuple, batches, state: GroupState):
-    """Emit the earliest copy of a delivery once; remember that it was emitted."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["received_at", "delivery_id"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[SILVER_INVITEE_COLUMNS]
-
-
 def start_dedup_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> StreamingQuery:
     """Pass each delivered change downstream once, dropping redeliveries.
 
@@ -217,11 +210,24 @@ def start_dedup_stream(spark: SparkSession, landing: str, sink: str, checkpoint:
     micro-batches and restarts.  Within a batch the copy that landed first (then
     the smallest delivery id) is the one emitted.
     """
+    columns = list(SILVER_INVITEE_COLUMNS)
+
+    def first_copy(key: tuple, batches, state: GroupState):
+        # Emit the earliest copy of a delivery once and remember that it was emitted.
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        first = rows.sort_values(["received_at", "delivery_id"], kind="mergesort").head(1)
+        state.update((True,))
+        yield first[columns]
+
     raw = _with_copy_key(read_landed_webhooks(spark, landing))
-    flat = flatten_invitee_events(raw).withColumn("_copy_key", raw["_copy_key"])
-    schema = flat.select(*SILVER_INVITEE_COLUMNS).schema
+    flat = flatten_invitee_events(raw, keep=["_copy_key"])
+    schema = flat.select(*columns).schema
     deduped = flat.groupBy("_copy_key").applyInPandasWithState(
-        _first_copy, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
+        first_copy, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
     )
     return (
         deduped.writeStream.format("parquet")
