@@ -11,11 +11,11 @@ checkpoint continues where the last run ended.
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotmetrics.functions import content_key
 from slotmetrics.operators.invitees import CANCELED, CREATED, invitee_latest_state
@@ -147,19 +147,26 @@ def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     return counts.withColumn("net", F.col("created") - F.col("canceled"))
 
 
-def _merge_state(table: str, buckets: int):
-    key_cols = ["event_id", "invitee_email"]
+def merge_by_key(table: str, keys: list[str], buckets: int):
+    """A ``foreachBatch`` function that upserts a batch's rows into ``table`` by ``keys``.
+
+    The table is partitioned by a hash bucket of the key (NULL equal to NULL);
+    only the buckets a batch touches are read and rewritten, and a retried batch
+    rewrites them with the same rows.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updated = batch.withColumn("bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
+        updated = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
         stored = scan_parquet_if_exists(spark, table)
         merged = updated
         if stored is not None:
             touched = updated.select("bucket").distinct()
             current = stored.join(touched, "bucket", "left_semi")
-            condition = F.col("c.event_id").eqNullSafe(F.col("u.event_id")) & F.col("c.invitee_email").eqNullSafe(
-                F.col("u.invitee_email")
+            condition = reduce(
+                lambda acc, k: acc & F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")),
+                keys[1:],
+                F.col(f"c.{keys[0]}").eqNullSafe(F.col(f"u.{keys[0]}")),
             )
             kept = current.alias("c").join(updated.alias("u"), condition, "left_anti")
             merged = kept.unionByName(updated)
@@ -190,7 +197,7 @@ def start_invitee_state_stream(
     return (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_state(table, buckets))
+        .foreachBatch(merge_by_key(table, ["event_id", "invitee_email"], buckets))
         .trigger(availableNow=True)
         .start()
     )
@@ -202,39 +209,29 @@ def read_invitee_state(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*STATE_COLUMNS)
 
 
-def start_dedup_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> StreamingQuery:
-    """Pass each delivered change downstream once, dropping redeliveries.
+def start_dedup_stream(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, buckets: int = 16
+) -> StreamingQuery:
+    """Keep exactly one row per delivered change in ``table``, dropping redeliveries.
 
-    Copies (equal event, send time and payload) are grouped by a digest of their
-    content; per group the keyed state remembers whether it was emitted, across
-    micro-batches and restarts.  Within a batch the copy that landed first (then
-    the smallest delivery id) is the one emitted.
+    Copies (equal event, send time and payload) share a content digest.  A
+    streaming aggregation keyed by the digest keeps, in its state store, the copy
+    that landed first (then the smallest delivery id); each micro-batch upserts
+    the groups it touched into ``table``, so a group is stored once however many
+    copies arrive and across restarts.
     """
-    columns = list(SILVER_INVITEE_COLUMNS)
-
-    def first_copy(key: tuple, batches, state: GroupState):
-        # Emit the earliest copy of a delivery once and remember that it was emitted.
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(["received_at", "delivery_id"], kind="mergesort").head(1)
-        state.update((True,))
-        yield first[columns]
-
     raw = _with_copy_key(read_landed_webhooks(spark, landing))
     flat = flatten_invitee_events(raw, keep=["_copy_key"])
-    schema = flat.select(*columns).schema
-    deduped = flat.groupBy("_copy_key").applyInPandasWithState(
-        first_copy, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
+    first = flat.groupBy("_copy_key").agg(
+        F.min_by(F.struct(*SILVER_INVITEE_COLUMNS), F.struct("received_at", "delivery_id")).alias("_first")
     )
+    rows = first.select("_copy_key", "_first.*")
     return (
-        deduped.writeStream.format("parquet")
+        rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(merge_by_key(table, ["_copy_key"], buckets))
         .trigger(availableNow=True)
-        .start(sink)
+        .start()
     )
 
 
