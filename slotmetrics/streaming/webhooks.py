@@ -26,10 +26,10 @@ from slotmetrics.schemas import SILVER_INVITEE_COLUMNS
 from slotmetrics.session import cut_lineage
 from slotmetrics.sources.landing import (
     JSON_TIMESTAMP_FORMAT,
-    SPEND_FILE_DDL,
     SPEND_FILE_GLOB,
     WEBHOOK_LANDED_DDL,
     _relative_path,
+    spend_records,
 )
 from slotmetrics.sources.tables import scan_parquet_if_exists
 
@@ -243,18 +243,9 @@ def read_spend_file_stream(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", SPEND_FILE_GLOB)
         .load(root)
-        .select("value", _relative_path(F.col("_metadata.file_path"), root).alias("source_file"))
-    )
-    records = files.select(
-        "source_file", F.posexplode(F.from_json("value", SPEND_FILE_DDL)).alias("source_pos", "r")
-    )
-    return records.select(
-        "source_file",
-        F.col("source_pos").cast("int").alias("source_pos"),
-        F.col("r.date").alias("date"),
-        F.col("r.channel").alias("channel"),
-        F.col("r.spend").alias("spend"),
+        .select(_relative_path(F.col("_metadata.file_path"), root).alias("source_file"), "value")
     )
+    return spend_records(files)
 
 
 def start_spend_stream(spark: SparkSession, root: str, table: str, checkpoint: str) -> StreamingQuery:
