@@ -2,11 +2,11 @@
 
 Each event links its members as a star around its smallest email (never all
 pairs), so an event with n members adds n - 1 edges.  Every node starts labelled
-with itself; each round a node takes the smallest label among itself and its
+with itself; each iteration a node takes the smallest label among itself and its
 neighbours, then jumps to its label's label (pointer jumping), which roughly
-halves the remaining distance.  Rounds repeat until no label changes; each
-round's labels are checkpointed to the shared folder so the plan stays short
-and a lost executor only costs the current round.
+halves the remaining distance.  Iterations repeat until no label changes; each
+iteration's labels are checkpointed to the shared folder so the plan stays short
+and a lost executor only costs the current iteration.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def star_edges(groups: DataFrame, group_cols: list[str], member: str) -> DataFra
     return linked.select(F.col("_hub").alias("a"), F.col("_m").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """(node, component) where component is the least node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``.
@@ -40,7 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ).select("_e.a", "_e.b")
     both = cut_lineage(directed.distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), F.col("label")
         )
@@ -62,4 +62,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    raise RuntimeError(f"labels still changing after {max_iterations} iterations")

@@ -83,7 +83,7 @@ def missing_details(listed: DataFrame, details: DataFrame, cursor: dt.datetime |
 
 def advance_cursor(landed: DataFrame, missing: DataFrame, cursor: dt.datetime | None) -> dt.datetime | None:
     """The greatest landed creation time before the earliest missing event, or the
-    old cursor when nothing qualifies.  Two scalar aggregates reach the driver."""
+    old cursor when nothing qualifies.  Only two scalars reach the Spark driver."""
     first_missing = as_utc(missing.agg(F.min("listed_created_at")).first()[0])
     eligible = landed if first_missing is None else landed.where(F.col("listed_created_at") < F.lit(first_missing))
     newest = as_utc(eligible.agg(F.max("listed_created_at")).first()[0])

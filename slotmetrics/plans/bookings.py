@@ -152,7 +152,7 @@ def spend_response_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the jobs above, over views named after the
+# Equivalent SQL (DuckDB dialect) for the jobs above, over views named after the
 # raw tables.  Tests compare each job with its statement.
 
 _CPB_CTE = """

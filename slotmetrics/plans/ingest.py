@@ -94,7 +94,7 @@ def webhook_request_landing(spark: SparkSession, root: str, out: str | None = No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the raw tables.
+# Equivalent SQL (DuckDB dialect) over views named after the raw tables.
 
 _LISTED_CTE = f"""
 listed AS (

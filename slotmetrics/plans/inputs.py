@@ -69,7 +69,7 @@ def invitee_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the same derived inputs, written as common
+# Equivalent SQL (DuckDB dialect) for the same derived inputs, written as common
 # table expressions over views named after the raw tables.  The tests run it next
 # to the Spark jobs and compare results; it states the rules independently of the
 # DataFrame code.

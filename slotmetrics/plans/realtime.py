@@ -96,7 +96,7 @@ def unmapped_event_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the raw tables.
+# Equivalent SQL (DuckDB dialect) over views named after the raw tables.
 
 INVITEE_LATEST_STATE_SQL = "WITH " + INVITEE_FACT_CTES + """
 SELECT event_id, invitee_email, invitee_status, rescheduled, live, first_booked_at, deliveries FROM invitee_state

@@ -141,7 +141,7 @@ def webhook_invitee_fact_build(spark: SparkSession, root: str, out: str | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the raw tables.
+# Equivalent SQL (DuckDB dialect) over views named after the raw tables.
 
 SPEND_SILVER_UPSERT_SQL = "WITH " + SPEND_FACT_CTES + "\nSELECT * FROM clean_spend"
 

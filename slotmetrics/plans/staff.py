@@ -92,7 +92,7 @@ def approx_duration_quantiles_by_organizer(spark: SparkSession, root: str) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the raw tables.
+# Equivalent SQL (DuckDB dialect) over views named after the raw tables.
 
 ORGANIZER_LOAD_SQL = "WITH " + BOOKING_FACT_CTES + """
 SELECT organizer_email, max(organizer_name) AS organizer_name, count(*) AS meetings,

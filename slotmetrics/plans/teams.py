@@ -34,7 +34,7 @@ def cohost_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): reachability by recursion, then least email.
+# Equivalent SQL (DuckDB dialect): reachability by recursion, then least email.
 
 COHOST_GROUPS_SQL = """
 WITH RECURSIVE

@@ -61,8 +61,8 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 
-    Used by iterative jobs so that each round's plan does not grow with the number
-    of rounds; the data survives the loss of an executor.
+    Used by iterative jobs so that each iteration's plan does not grow with the number
+    of iterations; the data survives the loss of an executor.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
