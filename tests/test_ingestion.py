@@ -90,3 +90,17 @@ def test_backfill_equals_running_every_run(spark, scratch):
     assert got == {k: (v[0], len(v)) for k, v in expected.items()}
     last = cursors.orderBy(F.col("run_at").desc()).first()
     assert ingestion.as_utc(last.cursor) == final_cursor
+
+
+def test_landed_pages_read_back_as_clean_events(spark, scratch):
+    from slotmetrics.operators.silver import event_pages_to_silver
+    from slotmetrics.sources.landing import scan_event_pages
+
+    listing, details = _fixture(spark)
+    run_at = DAY + dt.timedelta(days=3)
+    run = ingestion.ingest_events(listing, details, f"{scratch}/pages", f"{scratch}/state", run_at)
+    pages = scan_event_pages(spark, f"{scratch}/pages", layout="landed")
+    silver = event_pages_to_silver(pages)
+    assert sorted(r.event_id for r in silver.collect()) == sorted(r.uri for r in run.landed.collect())
+    assert {r.ingestion_date for r in silver.collect()} == {run_at.date()}
+    assert {r.source_file.split("/")[3] for r in silver.collect()} == {"run=20250304T000000Z"}

@@ -100,3 +100,40 @@ def test_spend_files_land_and_report(spark, scratch):
         ("partners/p1", "2025-03-03"): ("error", 0),
     }
     assert spark.read.json(f"{scratch}/landed").count() == 3
+
+
+def test_scan_page_documents(spark, scratch):
+    # Made-up page documents in the dated folder layout, indented as stored.
+    root = f"{scratch}/historical"
+    page = {"collection": [{"uri": "ev1", "status": "active", "created_at": "2025-03-01T06:00:00Z",
+                            "event_memberships": [{"user_email": "a@x", "user_name": "A"}]}],
+            "pagination": {"next_page_token": None}}
+    for folder, n in (("2025/03/01/run=20250301T080000Z", 1), ("2025/03/02/run=20250302T000000Z", 2)):
+        os.makedirs(f"{root}/{folder}", exist_ok=True)
+        with open(f"{root}/{folder}/page_{n}.json", "w", encoding="utf-8") as handle:
+            json.dump(page, handle, indent=2)
+    with open(f"{root}/2025/03/02/run=20250302T000000Z/page_3.json", "w", encoding="utf-8") as handle:
+        json.dump({"collection": [], "pagination": None}, handle)
+    from slotmetrics.operators.silver import event_pages_to_silver
+    from slotmetrics.sources.landing import scan_event_pages
+
+    pages = scan_event_pages(spark, root)
+    got = {r.page: (r.source_file, r.ingestion_date) for r in pages.collect()}
+    assert got[1] == ("2025/03/01/run=20250301T080000Z/page_1.json", dt.date(2025, 3, 1))
+    assert got[3][1] == dt.date(2025, 3, 2)
+    silver = event_pages_to_silver(pages).collect()
+    assert len(silver) == 2 and {r.ingestion_date for r in silver} == {dt.date(2025, 3, 1), dt.date(2025, 3, 2)}
+
+
+def test_scan_webhook_documents(spark, scratch):
+    root = f"{scratch}/real-time/2025/03/01"
+    os.makedirs(root, exist_ok=True)
+    with open(f"{root}/abc-123.json", "w", encoding="utf-8") as handle:
+        handle.write(BODY)
+    from slotmetrics.operators.silver import flatten_invitee_events
+    from slotmetrics.sources.landing import scan_webhook_payloads
+
+    docs = scan_webhook_payloads(spark, f"{scratch}/real-time")
+    assert [(r.delivery_id, r.ingestion_date) for r in docs.collect()] == [("abc-123", dt.date(2025, 3, 1))]
+    rows = flatten_invitee_events(docs).collect()
+    assert [(r.delivery_id, r.webhook_event, r.invitee_name) for r in rows] == [("abc-123", "invitee.created", "Pérez")]
