@@ -84,6 +84,31 @@ def leads_by_channel(state_with_type: DataFrame, dim: DataFrame, spend_per_chann
     )
 
 
+def leads_by_campaign(state_with_type: DataFrame, dim: DataFrame, campaign_spend: DataFrame) -> DataFrame:
+    """Leads and meetings per channel and campaign, with the campaign's share of spend
+    per lead.  ``campaign_spend`` has ``channel, campaign, allocated_spend``."""
+    attributed = attribute_channel(state_with_type, dim, how="left").where(
+        F.col("live") & F.col("channel").isNotNull()
+    )
+    counted = attributed.groupBy("channel", "campaign").agg(
+        F.count_distinct("invitee_email").alias("leads"),
+        F.count_distinct("event_id").alias("meetings"),
+    )
+    joined = counted.alias("l").join(
+        campaign_spend.alias("s"),
+        (F.col("l.channel") == F.col("s.channel")) & F.col("l.campaign").eqNullSafe(F.col("s.campaign")),
+        "left",
+    )
+    return joined.select(
+        F.col("l.channel").alias("channel"),
+        F.col("l.campaign").alias("campaign"),
+        "leads",
+        "meetings",
+        F.coalesce(F.col("s.allocated_spend"), F.lit(0.0)).alias("allocated_spend"),
+        ratio(F.coalesce(F.col("s.allocated_spend"), F.lit(0.0)), "leads").alias("cost_per_lead"),
+    )
+
+
 def approx_leads_by_channel(state_with_type: DataFrame, dim: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct live invitee emails per channel (HyperLogLog++ sketch).
 

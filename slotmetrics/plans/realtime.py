@@ -36,6 +36,19 @@ def leads_by_channel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def leads_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Qualified leads, meetings and cost per lead per channel and campaign, each
+    channel's spend split evenly over its campaigns as for bookings."""
+    from slotmetrics.operators.kpis import cost_per_booking_by_campaign
+    from slotmetrics.plans.inputs import booking_fact
+
+    dim = dimension(spark, root)
+    shares = cost_per_booking_by_campaign(spend_fact(spark, root), booking_fact(spark, root), dim).select(
+        "channel", "campaign", "allocated_spend"
+    )
+    return ops.leads_by_campaign(_state_with_type(spark, root), dim, shares)
+
+
 def top_channels_by_leads(spark: SparkSession, root: str) -> DataFrame:
     """The three channels with the most qualified leads."""
     return top_channels(leads_by_channel(spark, root), "leads", 3, ["channel", "leads", "meetings"])
@@ -118,6 +131,26 @@ SELECT l.channel, l.leads, l.meetings,
 FROM leads l LEFT JOIN ch_spend s ON s.channel = l.channel
 """
 
+LEADS_BY_CAMPAIGN_SQL = "WITH " + INVITEE_FACT_CTES + "," + SPEND_FACT_CTES + "," + BOOKING_FACT_CTES + """,
+cpb_spend AS (SELECT channel, sum(spend) AS total_spend FROM spend_fact GROUP BY channel),
+cpb_channels AS (SELECT channel FROM cpb_spend UNION SELECT channel FROM booking_fact),
+campaigns AS (SELECT DISTINCT channel, campaign FROM event_type_map WHERE channel IS NOT NULL),
+campaign_counts AS (SELECT channel, count(*) AS n FROM campaigns GROUP BY channel),
+shares AS (
+  SELECT c.channel, k.campaign,
+         CAST(coalesce(s.total_spend, 0) AS DOUBLE) / coalesce(n.n, 1) AS allocated_spend
+  FROM cpb_channels c LEFT JOIN cpb_spend s ON s.channel = c.channel
+  LEFT JOIN campaigns k ON k.channel = c.channel LEFT JOIN campaign_counts n ON n.channel = c.channel
+),
+live AS (SELECT s.event_id, s.invitee_email, m.channel, m.campaign FROM invitee_state s
+         JOIN event_type_map m ON s.event_type_uri = m.event_type_uri WHERE s.live AND m.channel IS NOT NULL),
+counted AS (SELECT channel, campaign, count(DISTINCT invitee_email) AS leads, count(DISTINCT event_id) AS meetings
+            FROM live GROUP BY ALL)
+SELECT c.channel, c.campaign, c.leads, c.meetings, coalesce(s.allocated_spend, 0.0) AS allocated_spend,
+       coalesce(s.allocated_spend, 0.0) / nullif(c.leads, 0) AS cost_per_lead
+FROM counted c LEFT JOIN shares s ON s.channel = c.channel AND s.campaign IS NOT DISTINCT FROM c.campaign
+"""
+
 TOP_CHANNELS_BY_LEADS_SQL = "WITH " + INVITEE_FACT_CTES + "," + SPEND_FACT_CTES + "," + _LEADS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY leads DESC, channel) AS INTEGER) AS rank, channel, leads, meetings
 FROM leads ORDER BY leads DESC, channel LIMIT 3
