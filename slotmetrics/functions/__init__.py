@@ -6,14 +6,17 @@ from slotmetrics.functions.scalars import (
     date_path,
     delivery_id,
     duration_minutes,
-    first_member_field,
+    first_organizer,
     is_valid_json,
+    nested_field,
     parse_date,
+    parse_json_body,
     parse_timestamp,
     spend_as_decimal,
     spend_as_double,
     spend_file_name,
     to_json_body,
+    truncate_to_day,
     week_start,
 )
 
@@ -23,13 +26,16 @@ __all__ = [
     "date_path",
     "delivery_id",
     "duration_minutes",
-    "first_member_field",
+    "first_organizer",
     "is_valid_json",
+    "nested_field",
     "parse_date",
+    "parse_json_body",
     "parse_timestamp",
     "spend_as_decimal",
     "spend_as_double",
     "spend_file_name",
     "to_json_body",
+    "truncate_to_day",
     "week_start",
 ]

@@ -64,9 +64,30 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MINUTE", _col(start), _col(end))
 
 
-def first_member_field(members: Column | str, field: str) -> Column:
-    """A field of the first membership (the organizer); NULL for an empty or NULL list."""
-    return F.get(_col(members), 0).getField(field)
+def nested_field(c: Column | str, path: str) -> Column:
+    """The value at a dotted struct path such as ``location.type``; NULL when any
+    parent on the path is NULL."""
+    value = _col(c)
+    for name in path.split("."):
+        value = value.getField(name)
+    return value
+
+
+def first_organizer(members: Column | str) -> Column:
+    """``email`` and ``name`` of the first membership (the organizer); both NULL for
+    an empty or NULL list.  Co-hosts in later positions are ignored."""
+    first = F.get(_col(members), 0)
+    return F.struct(first.getField("user_email").alias("email"), first.getField("user_name").alias("name"))
+
+
+def truncate_to_day(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp (or the date part of a date)."""
+    return F.to_date(_col(c))
+
+
+def parse_json_body(c: Column | str, schema: str) -> Column:
+    """JSON text to a value of the given DDL type; malformed text gives NULL."""
+    return F.from_json(_col(c), schema)
 
 
 def date_from_path(path: Column | str) -> Column:

@@ -33,12 +33,22 @@ def listed_events(listing: DataFrame) -> DataFrame:
     )
 
 
+def filter_valid_created_at(events: DataFrame, column: str = "listed_created_at") -> DataFrame:
+    """Events whose creation time is present and parsed (the parsed column is NULL
+    for missing or malformed text)."""
+    return events.where(F.col(column).isNotNull())
+
+
+def filter_after_cursor(events: DataFrame, cursor: dt.datetime | None, column: str = "listed_created_at") -> DataFrame:
+    """Events created strictly after the cursor; all of them when there is none."""
+    if cursor is None:
+        return events
+    return events.where(F.col(column) > F.lit(cursor))
+
+
 def qualifying_events(listed: DataFrame, cursor: dt.datetime | None) -> DataFrame:
     """Events whose listed creation time parses and lies strictly after the cursor."""
-    valid = listed.where(F.col("listed_created_at").isNotNull())
-    if cursor is None:
-        return valid
-    return valid.where(F.col("listed_created_at") > F.lit(cursor))
+    return filter_after_cursor(filter_valid_created_at(listed), cursor)
 
 
 def as_utc(moment: dt.datetime | None) -> dt.datetime | None:
@@ -148,7 +158,7 @@ def run_id_for(run_at: dt.datetime) -> str:
     return run_at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
-def ingest_events(
+def ingest_events_incrementally(
     listing: DataFrame,
     details: DataFrame,
     dst: str,
@@ -221,7 +231,7 @@ def backfill_runs(
     step = int(every.total_seconds() * 1_000_000)
     start_us = int(first_run.timestamp() * 1_000_000)
     runs = (int((last_run - first_run).total_seconds() * 1_000_000) // step) + 1
-    valid = listed.where(F.col("listed_created_at").isNotNull())
+    valid = filter_valid_created_at(listed)
     flagged = valid.join(detail_availability(details), "uri", "left").withColumn(
         "_has_detail", F.coalesce("_usable", F.lit(False))
     )

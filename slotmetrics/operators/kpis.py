@@ -203,6 +203,32 @@ def spend_coverage_gaps(daily_bookings: DataFrame, spend_fact: DataFrame) -> Dat
     )
 
 
+def slice_bookings(
+    rows: DataFrame,
+    dates: tuple[str, str] | None = None,
+    channels: list[str] | None = None,
+    campaigns: list[str] | None = None,
+    organizers: list[str] | None = None,
+    date_column: str = "booking_date",
+) -> DataFrame:
+    """Dashboard filters, ANDed: an inclusive date range on ``date_column`` and
+    exact-match lists of channels, campaigns and organizer emails; None means all.
+
+    The filters are plain predicates, so they reach the Parquet scan of a stored
+    fact (and prune its date partitions) rather than running after a shuffle.
+    """
+    if dates is not None:
+        lo, hi = dates
+        rows = rows.where(F.col(date_column).between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    if channels is not None:
+        rows = rows.where(F.col("channel").isin(channels))
+    if campaigns is not None:
+        rows = rows.where(F.col("campaign").isin(campaigns))
+    if organizers is not None:
+        rows = rows.where(F.col("organizer_email").isin(organizers))
+    return rows
+
+
 def sliced_cost_per_booking(
     spend_fact: DataFrame,
     fact: DataFrame,
@@ -218,16 +244,9 @@ def sliced_cost_per_booking(
     filters are exact-match lists, None meaning all.  Campaign and organizer filters
     narrow bookings only, since spend carries neither.
     """
-    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    bookings = fact.where(F.col("booking_date").between(lo, hi))
-    spend = spend_fact.where(F.col("spend_date").between(lo, hi))
-    if channels is not None:
-        bookings = bookings.where(F.col("channel").isin(channels))
-        spend = spend.where(F.col("channel").isin(channels))
-    if campaigns is not None:
-        bookings = bookings.where(F.col("campaign").isin(campaigns))
-    if organizers is not None:
-        bookings = bookings.where(F.col("organizer_email").isin(organizers))
+    days = (first_day, last_day)
+    bookings = slice_bookings(fact, days, channels, campaigns, organizers)
+    spend = slice_bookings(spend_fact, days, channels, date_column="spend_date")
     return cost_per_booking(spend, bookings)
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from slotmetrics.functions import (
     date_from_path,
     duration_minutes,
-    first_member_field,
+    first_organizer,
+    nested_field,
     parse_date,
     parse_timestamp,
     spend_as_double,
+    truncate_to_day,
 )
 from slotmetrics.schemas import SILVER_EVENT_COLUMNS, SILVER_INVITEE_COLUMNS, SILVER_SPEND_COLUMNS
 
@@ -83,7 +85,7 @@ def flatten_scheduled_events(exploded: DataFrame) -> DataFrame:
     e = F.col("event")
     start = parse_timestamp(e.getField("start_time"))
     end = parse_timestamp(e.getField("end_time"))
-    members = e.getField("event_memberships")
+    organizer = first_organizer(e.getField("event_memberships"))
     return exploded.select(
         F.col("source_file"),
         F.col("pos").cast("int").alias("pos"),
@@ -95,11 +97,11 @@ def flatten_scheduled_events(exploded: DataFrame) -> DataFrame:
         duration_minutes(start, end).alias("duration_minutes"),
         e.getField("event_type").alias("event_type_uri"),
         parse_timestamp(e.getField("created_at")).alias("event_created_at"),
-        e.getField("location").getField("type").alias("location_type"),
-        e.getField("location").getField("location").alias("location_detail"),
-        first_member_field(members, "user_email").alias("organizer_email"),
-        first_member_field(members, "user_name").alias("organizer_name"),
-        e.getField("calendar_event").getField("external_id").alias("calendar_event_id"),
+        nested_field(e, "location.type").alias("location_type"),
+        nested_field(e, "location.location").alias("location_detail"),
+        organizer.getField("email").alias("organizer_email"),
+        organizer.getField("name").alias("organizer_name"),
+        nested_field(e, "calendar_event.external_id").alias("calendar_event_id"),
         date_from_path("source_file").alias("ingestion_date"),
     )
 
@@ -129,11 +131,11 @@ def flatten_invitee_events(deliveries: DataFrame, keep: Sequence[str] = ()) -> D
     """
     p = F.col("payload")
     se = p.getField("scheduled_event")
-    members = se.getField("event_memberships")
+    organizer = first_organizer(se.getField("event_memberships"))
     return deliveries.select(
         F.col("delivery_id"),
         F.col("received_at"),
-        F.to_date("received_at").alias("ingestion_date"),
+        truncate_to_day("received_at").alias("ingestion_date"),
         F.col("event").alias("webhook_event"),
         parse_timestamp("created_at").alias("webhook_created_at"),
         p.getField("email").alias("invitee_email"),
@@ -147,8 +149,8 @@ def flatten_invitee_events(deliveries: DataFrame, keep: Sequence[str] = ()) -> D
         parse_timestamp(se.getField("start_time")).alias("start_time"),
         parse_timestamp(se.getField("end_time")).alias("end_time"),
         se.getField("event_type").alias("event_type_uri"),
-        first_member_field(members, "user_email").alias("organizer_email"),
-        first_member_field(members, "user_name").alias("organizer_name"),
+        organizer.getField("email").alias("organizer_email"),
+        organizer.getField("name").alias("organizer_name"),
         *keep,
     )
 

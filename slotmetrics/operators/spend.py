@@ -30,6 +30,19 @@ class SchemaMismatchError(ValueError):
     """The stored table does not have the clean spend columns."""
 
 
+def union_with_existing(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows followed by new ones, matched by column name; duplicates stay.
+
+    Differing column sets raise rather than being filled with NULLs, since that
+    would silently blank stored history.
+    """
+    if set(existing.columns) != set(new.columns):
+        raise SchemaMismatchError(
+            f"cannot union columns {sorted(existing.columns)} with {sorted(new.columns)}"
+        )
+    return existing.unionByName(new)
+
+
 def latest_spend(silver_rows: DataFrame) -> DataFrame:
     """One row per (spend_date, channel), NULLs equal: the newest report."""
     return dedup_latest(silver_rows, ["spend_date", "channel"], spend_report_order()).select(
@@ -75,7 +88,7 @@ def upsert_spend(batch: DataFrame, path: str) -> int:
             stored["spend_date"].eqNullSafe(F.col("_day")),
             "left_semi",
         )
-        combined = kept.unionByName(batch)
+        combined = union_with_existing(kept, batch)
     merged = latest_spend(combined)
     (
         merged.hint("rebalance", "spend_date")

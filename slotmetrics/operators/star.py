@@ -13,20 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotmetrics.functions import spend_as_decimal
+from slotmetrics.functions import spend_as_decimal, truncate_to_day
 from slotmetrics.operators.silver import newest_event_rows
 
-# Largest dimension (in rows) that is shipped whole to every task.
+# Largest dimension that is shipped whole to every task: a row bound and a bound
+# on its measured size in bytes (string bytes plus a fixed allowance per value).
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+VALUE_OVERHEAD_BYTES = 16
 
 
 class DuplicateKeyError(ValueError):
     """A dimension key occurs more than once and would multiply fact rows."""
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is measured to be small.
+
+    One aggregate pass counts the rows and the bytes of every value (strings by
+    their UTF-8 length); past either bound the join is left to the planner, which
+    then shuffles both sides on the key.
+    """
+    value_bytes = [
+        F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)) + F.lit(VALUE_OVERHEAD_BYTES)
+        for f in df.schema.fields
+    ]
+    row_bytes = sum(value_bytes[1:], value_bytes[0]) if value_bytes else F.lit(0)
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
+    bounded = size["rows"] <= max_rows and size["bytes"] <= max_bytes
+    return F.broadcast(df) if bounded else df
 
 
 def event_type_dim(mapping: DataFrame) -> DataFrame:
@@ -44,6 +61,11 @@ def event_type_dim(mapping: DataFrame) -> DataFrame:
     return dim
 
 
+def filter_active_attributed(events: DataFrame) -> DataFrame:
+    """Active events that carry a channel."""
+    return events.where((F.col("status") == "active") & F.col("channel").isNotNull())
+
+
 def attribute_channel(df: DataFrame, dim: DataFrame, how: str = "left") -> DataFrame:
     """Add ``channel`` and ``campaign`` by exact event_type_uri; unmapped rows get NULL."""
     lookup = broadcast_if_bounded(dim.select("event_type_uri", "channel", "campaign"))
@@ -56,15 +78,14 @@ def scheduled_events_fact(silver_events: DataFrame, dim: DataFrame) -> DataFrame
     Deduplication runs before the status filter, so an event whose newest row is
     canceled is not a booking.  ``booking_date`` is the UTC day of creation.
     """
-    newest = newest_event_rows(silver_events).drop("pos").where(F.col("status") == "active")
-    mapped = dim.where(F.col("channel").isNotNull())
-    fact = attribute_channel(newest, mapped, how="inner")
+    newest = newest_event_rows(silver_events).drop("pos")
+    fact = filter_active_attributed(attribute_channel(newest, dim, how="left"))
     return fact.select(
         "event_id", "event_name", "status", "start_time", "end_time", "duration_minutes",
         "event_type_uri", "event_created_at", "location_type", "location_detail",
         "organizer_email", "organizer_name", "calendar_event_id", "ingestion_date",
         "source_file", "channel", "campaign",
-        F.to_date("event_created_at").alias("booking_date"),
+        truncate_to_day("event_created_at").alias("booking_date"),
     )
 
 

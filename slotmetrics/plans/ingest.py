@@ -36,7 +36,7 @@ def event_cursor_ingest(spark: SparkSession, root: str, out: str | None = None)
     out = out or fresh_dir(spark, "event_cursor_ingest")
     state = f"{out}/state"
     ingestion.store_cursor(spark, state, CURSOR)
-    run = ingestion.ingest_events(
+    run = ingestion.ingest_events_incrementally(
         read_table(spark, root, "event_listing"),
         read_table(spark, root, "event_details"),
         f"{out}/pages",

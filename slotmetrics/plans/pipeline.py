@@ -18,10 +18,16 @@ from slotmetrics.operators.star import (
 from slotmetrics.plans import bookings
 from slotmetrics.plans.inputs import booking_fact, invitee_fact, spend_fact
 from slotmetrics.session import ensure_utc, fresh_dir
-from slotmetrics.sources.tables import RAW_TABLES, table_path, write_parquet_overwrite, write_partitioned
+from slotmetrics.sources.tables import (
+    RAW_TABLES,
+    scan_catalog_table,
+    table_path,
+    write_parquet_overwrite,
+    write_partitioned_fact,
+)
 
 
-def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
+def infer_and_register(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
     """Register the files at ``path`` as table ``name`` (schema read from the files).
 
     A previous registration of the name is dropped first; for an external table
@@ -32,21 +38,14 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
     spark.catalog.createTable(name, path=path, source=source)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    return scan_catalog_table(spark, name)
 
 
-def bronze_to_gold_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rebuild every clean table and fact from the raw tables, register them by
-    name, and return cost per booking per channel from the stored facts.
-
-    The dimension is validated first, so a repeated event type stops the job
-    before any table is written.  Facts are built from the stored clean tables,
-    exactly as a scheduled refresh reads them.
+def run_pipeline(spark: SparkSession, root: str, dim: DataFrame, out: str) -> DataFrame:
+    """Build the clean tables and facts under ``out`` from the raw tables at
+    ``root``, register each by name, and return cost per booking per channel
+    read back from the stored facts, exactly as a scheduled refresh reads them.
     """
-    ensure_utc(spark)
-    out = out or fresh_dir(spark, "bronze_to_gold_refresh")
-    dim = event_type_dim(spark.read.parquet(table_path(root, "event_type_map")))
-
     spend.upsert_spend(normalize_spend(spark.read.parquet(table_path(root, "spend_reports"))), f"{out}/clean_spend")
     write_parquet_overwrite(event_pages_to_silver(spark.read.parquet(table_path(root, "event_pages"))), f"{out}/clean_scheduled_events")
     write_parquet_overwrite(
@@ -55,23 +54,36 @@ def bronze_to_gold_refresh(spark: SparkSession, root: str, out: str | None = Non
     )
     write_parquet_overwrite(dim, f"{out}/event_type_dim")
 
-    clean_spend = register_table(spark, "clean_marketing_spend", f"{out}/clean_spend").withColumn(
+    clean_spend = infer_and_register(spark, "clean_marketing_spend", f"{out}/clean_spend").withColumn(
         "spend_date", F.col("spend_date").cast("date")
     )
-    clean_events = register_table(spark, "clean_scheduled_events", f"{out}/clean_scheduled_events")
-    clean_invitees = register_table(spark, "clean_webhook_invitee_events", f"{out}/clean_invitee_events")
-    stored_dim = register_table(spark, "event_type_dim", f"{out}/event_type_dim")
+    clean_events = infer_and_register(spark, "clean_scheduled_events", f"{out}/clean_scheduled_events")
+    clean_invitees = infer_and_register(spark, "clean_webhook_invitee_events", f"{out}/clean_invitee_events")
+    stored_dim = infer_and_register(spark, "event_type_dim", f"{out}/event_type_dim")
 
-    write_partitioned(scheduled_events_fact(clean_events, stored_dim), f"{out}/scheduled_events_fact", "ingestion_date")
-    write_partitioned(webhook_invitee_fact(clean_invitees, stored_dim), f"{out}/webhook_invitee_fact", "ingestion_date")
-    write_partitioned(marketing_spend_fact(clean_spend), f"{out}/marketing_spend_fact", "spend_date")
+    write_partitioned_fact(scheduled_events_fact(clean_events, stored_dim), f"{out}/scheduled_events_fact", "ingestion_date")
+    write_partitioned_fact(webhook_invitee_fact(clean_invitees, stored_dim), f"{out}/webhook_invitee_fact", "ingestion_date")
+    write_partitioned_fact(marketing_spend_fact(clean_spend), f"{out}/marketing_spend_fact", "spend_date")
 
-    bookings_fact = register_table(spark, "scheduled_events_fact", f"{out}/scheduled_events_fact")
-    register_table(spark, "webhook_invitee_fact", f"{out}/webhook_invitee_fact")
-    spend_stored = register_table(spark, "marketing_spend_fact", f"{out}/marketing_spend_fact")
+    bookings_fact = infer_and_register(spark, "scheduled_events_fact", f"{out}/scheduled_events_fact")
+    infer_and_register(spark, "webhook_invitee_fact", f"{out}/webhook_invitee_fact")
+    spend_stored = infer_and_register(spark, "marketing_spend_fact", f"{out}/marketing_spend_fact")
     return kpis.cost_per_booking(spend_stored, bookings_fact)
 
 
+def bronze_to_gold_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild every clean table and fact from the raw tables, register them by
+    name, and return cost per booking per channel from the stored facts.
+
+    The dimension is validated first, so a repeated event type stops the job
+    before any table is written.
+    """
+    ensure_utc(spark)
+    out = out or fresh_dir(spark, "bronze_to_gold_refresh")
+    dim = event_type_dim(spark.read.parquet(table_path(root, "event_type_map")))
+    return run_pipeline(spark, root, dim, out)
+
+
 # The KPI views exposed for ad-hoc SQL, each computed from the facts.
 METRIC_VIEWS = {
     "cost_per_booking": bookings.cost_per_booking,
@@ -84,6 +96,13 @@ METRIC_VIEWS = {
 }
 
 
+def register_metric_views(views: dict[str, DataFrame]) -> list[str]:
+    """Expose each DataFrame as a session view under its name, for ad-hoc SQL."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def metric_views_registration(spark: SparkSession, root: str) -> DataFrame:
     """Expose the facts and KPI results as named SQL views.
 
@@ -91,18 +110,18 @@ def metric_views_registration(spark: SparkSession, root: str) -> DataFrame:
     row count as seen through the view (so every view is exercised once).
     """
     ensure_utc(spark)
-    views: dict[str, tuple[str, DataFrame]] = {
-        "scheduled_events_fact": ("fact", booking_fact(spark, root)),
-        "webhook_invitee_fact": ("fact", invitee_fact(spark, root)),
-        "marketing_spend_fact": ("fact", spend_fact(spark, root)),
+    kinds = {"scheduled_events_fact": "fact", "webhook_invitee_fact": "fact", "marketing_spend_fact": "fact"}
+    views = {
+        "scheduled_events_fact": booking_fact(spark, root),
+        "webhook_invitee_fact": invitee_fact(spark, root),
+        "marketing_spend_fact": spend_fact(spark, root),
     }
     for name, job in METRIC_VIEWS.items():
-        views[name] = ("kpi", job(spark, root))
-    for name, (_, df) in views.items():
-        df.createOrReplaceTempView(name)
+        kinds[name] = "kpi"
+        views[name] = job(spark, root)
     counts = [
-        spark.sql(f"SELECT '{name}' AS view_name, '{kind}' AS kind, count(*) AS row_count FROM `{name}`")
-        for name, (kind, _) in views.items()
+        spark.sql(f"SELECT '{name}' AS view_name, '{kinds[name]}' AS kind, count(*) AS row_count FROM `{name}`")
+        for name in register_metric_views(views)
     ]
     return reduce(DataFrame.unionByName, counts)
 
@@ -113,7 +132,7 @@ def catalog_registration(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     reports = []
     for name in RAW_TABLES:
-        table = register_table(spark, name, table_path(root, name))
+        table = infer_and_register(spark, name, table_path(root, name))
         fields = [(name, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields)]
         reports.append(
             spark.createDataFrame(fields, "table_name string, column_name string, position int, data_type string")

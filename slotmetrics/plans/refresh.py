@@ -23,7 +23,7 @@ from slotmetrics.operators.star import (
 from slotmetrics.plans.inputs import BOOKING_FACT_CTES, INVITEE_FACT_CTES, SPEND_FACT_CTES
 from slotmetrics.schemas import SILVER_EVENT_COLUMNS, SILVER_INVITEE_COLUMNS, SILVER_SPEND_COLUMNS
 from slotmetrics.session import ensure_utc, fresh_dir
-from slotmetrics.sources.tables import read_table, write_parquet_overwrite, write_partitioned
+from slotmetrics.sources.tables import read_table, write_parquet_overwrite, write_partitioned_fact
 
 FACT_COLUMNS = [
     "event_id", "event_name", "status", "start_time", "end_time", "duration_minutes",
@@ -92,7 +92,7 @@ def marketing_spend_fact_build(spark: SparkSession, root: str, out: str | None =
     out = _out(spark, out, "marketing_spend_fact_build")
     spend.upsert_spend(normalize_spend(read_table(spark, root, "spend_reports")), f"{out}/clean_spend")
     fact = marketing_spend_fact(read_clean_spend(spark, f"{out}/clean_spend"))
-    write_partitioned(fact, f"{out}/marketing_spend_fact", "spend_date")
+    write_partitioned_fact(fact, f"{out}/marketing_spend_fact", "spend_date")
     stored = spark.read.parquet(f"{out}/marketing_spend_fact")
     return stored.select(F.col("spend_date").cast("date").alias("spend_date"), "channel", "spend")
 
@@ -125,7 +125,7 @@ def scheduled_events_fact_build(spark: SparkSession, root: str, out: str | None
     out = _out(spark, out, "scheduled_events_fact_build")
     dim = event_type_dim(read_table(spark, root, "event_type_map"))
     fact = scheduled_events_fact(flatten_pages(read_table(spark, root, "event_pages")), dim)
-    write_partitioned(fact, f"{out}/scheduled_events_fact", "ingestion_date")
+    write_partitioned_fact(fact, f"{out}/scheduled_events_fact", "ingestion_date")
     stored = spark.read.parquet(f"{out}/scheduled_events_fact")
     return stored.withColumn("ingestion_date", F.col("ingestion_date").cast("date")).select(*FACT_COLUMNS)
 
@@ -135,7 +135,7 @@ def webhook_invitee_fact_build(spark: SparkSession, root: str, out: str | None =
     out = _out(spark, out, "webhook_invitee_fact_build")
     dim = event_type_dim(read_table(spark, root, "event_type_map"))
     fact = webhook_invitee_fact(flatten_invitee_events(read_table(spark, root, "webhook_deliveries")), dim)
-    write_partitioned(fact, f"{out}/webhook_invitee_fact", "ingestion_date")
+    write_partitioned_fact(fact, f"{out}/webhook_invitee_fact", "ingestion_date")
     stored = spark.read.parquet(f"{out}/webhook_invitee_fact")
     return stored.withColumn("ingestion_date", F.col("ingestion_date").cast("date")).select(*INVITEE_FACT_COLUMNS)
 

@@ -30,6 +30,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def scan_catalog_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    """A table registered in the session catalog, by name."""
+    return spark.table(table if database is None else f"`{database}`.`{table}`")
+
+
 def scan_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """Earlier output at ``path``, or None when nothing has been written there yet.
 
@@ -49,7 +54,7 @@ def write_parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
+def write_partitioned_fact(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
     """Store a table partitioned by a date column.
 
     Rows are rebalanced by the partition column first so that each task writes

@@ -50,7 +50,7 @@ def read_landed_webhooks(spark: SparkSession, landing: str, max_files: int | Non
     return reader.json(landing)
 
 
-def start_invitee_fact_stream(
+def stream_invitee_events(
     spark: SparkSession, landing: str, dim: DataFrame, sink: str, checkpoint: str
 ) -> StreamingQuery:
     """Append every landed delivery to the invitee fact, partitioned by day.

@@ -37,7 +37,7 @@ def _fixture(spark):
 
 def test_single_run_stops_at_the_first_missing_detail(spark, scratch):
     listing, details = _fixture(spark)
-    run = ingestion.ingest_events(listing, details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=3))
+    run = ingestion.ingest_events_incrementally(listing, details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=3))
     landed = {r.uri for r in run.landed.collect()}
     assert "ev7" not in landed and "ev15" not in landed and "ev5" not in landed and "ev9" not in landed
     assert len(landed) == 20
@@ -52,8 +52,8 @@ def test_single_run_stops_at_the_first_missing_detail(spark, scratch):
 
 def test_second_run_lands_only_after_the_cursor(spark, scratch):
     listing, details = _fixture(spark)
-    first = ingestion.ingest_events(listing, details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=3))
-    second = ingestion.ingest_events(listing, details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=3, hours=4))
+    first = ingestion.ingest_events_incrementally(listing, details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=3))
+    second = ingestion.ingest_events_incrementally(listing, details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=3, hours=4))
     assert second.cursor_before == first.cursor_after
     again = {r.uri for r in second.landed.collect()}
     assert all(int(u[2:]) > 7 for u in again)
@@ -63,7 +63,7 @@ def test_nothing_new_writes_nothing(spark, scratch):
     listing, details = _fixture(spark)
     empty_details = details.where("uri = 'none'")
     ingestion.store_cursor(spark, f"{scratch}/state", DAY + dt.timedelta(days=30))
-    run = ingestion.ingest_events(listing, empty_details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=31))
+    run = ingestion.ingest_events_incrementally(listing, empty_details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=31))
     assert run.pages_path is None
     assert run.landed.count() == 0
 
@@ -76,7 +76,7 @@ def test_backfill_equals_running_every_run(spark, scratch):
     landed_by_run = {}
     t = first_run
     while t <= last_run:
-        run = ingestion.ingest_events(listing, details, f"{scratch}/pages", f"{scratch}/state", t, visible_until=t)
+        run = ingestion.ingest_events_incrementally(listing, details, f"{scratch}/pages", f"{scratch}/state", t, visible_until=t)
         landed_by_run[t] = [(r.page, r.pos) for r in run.landed.collect()]
         t += every
     expected: dict[tuple, list] = {}
@@ -98,7 +98,7 @@ def test_landed_pages_read_back_as_clean_events(spark, scratch):
 
     listing, details = _fixture(spark)
     run_at = DAY + dt.timedelta(days=3)
-    run = ingestion.ingest_events(listing, details, f"{scratch}/pages", f"{scratch}/state", run_at)
+    run = ingestion.ingest_events_incrementally(listing, details, f"{scratch}/pages", f"{scratch}/state", run_at)
     pages = scan_event_pages(spark, f"{scratch}/pages", layout="landed")
     silver = event_pages_to_silver(pages)
     assert sorted(r.event_id for r in silver.collect()) == sorted(r.uri for r in run.landed.collect())

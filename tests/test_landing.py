@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotmetrics.sources.landing import (
     classify_webhook_requests,
-    land_spend_files,
+    ingest_daily_spend,
     land_webhooks,
     read_spend_files,
     scan_landed_webhooks,
@@ -89,7 +89,7 @@ def test_spend_files_land_and_report(spark, scratch):
     feeds = records.select(spend_file_parts(F.col("source_file"))[0].alias("feed")).union(
         spark.createDataFrame([("partners/p1",)], "feed string")
     )
-    report = land_spend_files(read_spend_files(spark, src), feeds, f"{scratch}/landed", "2025-03-04T06:15:00Z", 3)
+    report = ingest_daily_spend(read_spend_files(spark, src), feeds, f"{scratch}/landed", "2025-03-04T06:15:00Z", 3)
     rows = {(r.feed, r.file_date.isoformat()): (r.status, r.rows) for r in report.collect()}
     assert rows == {
         ("ads/main", "2025-03-01"): ("success", 2),
