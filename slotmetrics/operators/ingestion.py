@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.functions import parse_timestamp
+from slotmetrics.operators.silver import posexplode_struct_array
 from slotmetrics.sources.tables import scan_parquet_if_exists
 
 PAGE_SIZE = 100
@@ -24,7 +25,7 @@ PAGE_SIZE = 100
 
 def listed_events(listing: DataFrame) -> DataFrame:
     """Every listed event with its page, 0-based position and parsed creation time."""
-    exploded = listing.select("page", F.posexplode("collection").alias("pos", "event"))
+    exploded = posexplode_struct_array(listing.select("page", "collection"), "collection", "pos", "event")
     return exploded.select(
         F.col("page").cast("bigint").alias("page"),
         F.col("pos").cast("int").alias("pos"),

@@ -71,13 +71,30 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def explode_event_pages(pages: DataFrame) -> DataFrame:
-    """One row per element of each page's collection, with its 0-based ``pos``.
-
-    An empty or NULL collection yields no rows; other page columns are kept.
+def posexplode_struct_array(df: DataFrame, array: str, pos: str = "pos", element: str = "element") -> DataFrame:
+    """One row per element of an array of structs, with its 0-based position.
+
+    An empty or NULL array yields no rows; the other columns are kept.  The
+    positions come from exploding one field's array, and each field is read as
+    ``array.field[pos]``: Spark prunes such field arrays down to the Parquet scan,
+    so only the element fields used later are read.  Exploding the whole array
+    would read every field of every element.  A NULL element gives a struct
+    whose fields are all NULL.
     """
-    keep = [c for c in pages.columns if c != "collection"]
-    return pages.select(*keep, F.posexplode("collection").alias("pos", "event"))
+    keep = [c for c in df.columns if c != array]
+    fields = df.schema[array].dataType.elementType.fieldNames()
+    parts = {name: f"_{element}_{i}" for i, name in enumerate(fields)}
+    split = df.select(*keep, *[F.col(array).getField(name).alias(part) for name, part in parts.items()])
+    walked = split.select("*", F.posexplode(F.col(parts[fields[0]])).alias(pos, "_first"))
+    value = F.struct(*[F.get(F.col(part), F.col(pos)).alias(name) for name, part in parts.items()])
+    return walked.select(*keep, F.col(pos), value.alias(element))
+
+
+def explode_event_pages(pages: DataFrame) -> DataFrame:
+    """One row per element of each page's collection, as ``pos`` (0-based) and
+    ``event``.  An empty or NULL collection yields no rows; other page columns
+    are kept."""
+    return posexplode_struct_array(pages, "collection", "pos", "event")
 
 
 def flatten_scheduled_events(exploded: DataFrame) -> DataFrame:

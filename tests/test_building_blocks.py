@@ -103,3 +103,18 @@ def test_broadcast_only_within_measured_bounds(spark):
     assert broadcasts(broadcast_if_bounded(dim))
     assert not broadcasts(broadcast_if_bounded(dim, max_rows=9))
     assert not broadcasts(broadcast_if_bounded(dim, max_bytes=500))
+
+
+def test_exploded_pages_read_only_used_fields(spark, scratch):
+    from slotmetrics.operators.silver import explode_event_pages
+    from slotmetrics.schemas import EVENT_PAGE_DDL
+
+    event = ("u1", "Call", "active", None, None, "fb", "2025-03-01T10:00:00Z", ("zoom", "z"), [("a@x", "Ana")], ("cal",))
+    rows = [("2025/03/01/page_1.json", [event, None, event], (None,)), ("2025/03/02/page_1.json", [], (None,))]
+    spark.createDataFrame(rows, f"source_file string, {EVENT_PAGE_DDL}").write.parquet(f"{scratch}/pages")
+    pages = spark.read.parquet(f"{scratch}/pages")
+    used = explode_event_pages(pages).select("pos", F.col("event").getField("status").alias("status"))
+    plan = spark._jvm.PythonSQLUtils.explainString(used._jdf.queryExecution(), "formatted")
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas == ["ReadSchema: struct<collection:array<struct<uri:string,status:string>>>"]
+    assert sorted((r.pos, r.status) for r in used.collect()) == [(0, "active"), (1, None), (2, "active")]
