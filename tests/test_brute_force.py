@@ -74,6 +74,38 @@ def test_exact_median_matches_numpy(spark):
         assert math.isclose(got[g], float(np.median(values)), rel_tol=1e-12, abs_tol=1e-12), g
 
 
+def test_exact_median_narrowing_rounds_match_numpy(spark):
+    # Tiny bins and rank limit force several histogram rounds on every group.
+    rnd = random.Random(11)
+    rows = [("hot", rnd.expovariate(0.01)) for _ in range(3000)]
+    rows += [("ties", float(v)) for v in [5.0] * 400 + [1.0] * 10 + [7.0] * 390]
+    rows += [("spread", v) for v in [1e-300, 1e300, -1e300, 0.0, 1e-12, 2e-12] * 7]
+    rows += [(None, float(v)) for v in range(51)]
+    rows += [("two", 1.0), ("two", 1.0 + 2**-40)]
+    # Middle ranks on two values with many copies each; a range whose width overflows.
+    rows += [("straddle", 0.0)] * 20 + [("straddle", 1.0)] * 20
+    rows += [("huge", v) for v in [1.7e308, -1.7e308, 0.0, 1.0, 2.0, 3.0] * 5]
+    rows += [("infs", v) for v in [-math.inf] * 3 + [2.0, 3.0] * 6 + [math.inf] * 4]
+    rows += [("inf_end", v) for v in [1.0, math.inf, math.inf]]
+    rows += [("low_end", v) for v in [-math.inf] * 15 + [4.0, 8.0] * 8]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, "g", "v", bins=4, rank_limit=10).collect()}
+    groups: dict[str | None, list[float]] = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert got[g] == float(np.median(values)), g
+
+
+def test_exact_median_orders_nan_last(spark):
+    rows = [("a", 1.0), ("a", 2.0), ("a", math.nan), ("b", math.nan), ("c", -math.inf), ("c", math.inf)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, "g", "v").collect()}
+    assert got["a"] == 2.0
+    assert math.isnan(got["b"]) and math.isnan(got["c"])
+
+
 def test_sketch_quantiles_within_one_percent_of_rank(spark):
     rnd = random.Random(3)
     rows = [("a", rnd.expovariate(0.1)) for _ in range(20000)] + [("b", float(rnd.randrange(0, 5))) for _ in range(500)]
