@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,15 +158,44 @@ def cancellation_risk(
     return scored.select("event_id", probability.alias("cancel_probability"))
 
 
-def roc_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """Area under the ROC curve with ties counted half (Mann-Whitney), one row."""
+def roc_auc(scored: DataFrame, score: str, label: str, buckets: int = 4096) -> DataFrame:
+    """Area under the ROC curve with ties counted half (Mann-Whitney), one row.
+
+    Each distinct score needs the number of negatives below it, a running sum in
+    score order.  The running sum is taken in two levels so that no task holds
+    all scores: distinct scores are cut into ``buckets`` ranges at approximate
+    quantiles (equal numbers of distinct scores per range), each range is
+    summed by a window over that range alone, and the ranges' own totals (at
+    most ``buckets`` rows) give each range its offset.  Null scores rank lowest,
+    NaN highest, as in Spark's ordering.
+    """
     per_score = scored.groupBy(score).agg(
         F.sum(F.col(label).cast("long")).alias("_pos"), F.count(F.lit(1)).alias("_n")
     ).withColumn("_neg", F.col("_n") - F.col("_pos"))
-    ordered = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(ordered), F.lit(0)))
+    valued = F.col(score).isNotNull() & ~F.isnan(F.col(score))
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = per_score.where(valued).approxQuantile(score, probabilities, 0.1 / buckets) if probabilities else []
+    inner = sorted(set(cuts) - {float("-inf"), float("inf")}) or [0.0]
+    splits = [float("-inf"), *inner, float("inf")]
+    bucketed = (
+        Bucketizer(splits=splits, inputCol="_value", outputCol="_b", handleInvalid="keep")
+        .transform(per_score.withColumn("_value", F.coalesce(F.col(score).cast("double"), F.lit(0.0))))
+        .withColumn("_bucket", F.when(F.col(score).isNull(), F.lit(-1)).otherwise(F.col("_b").cast("int")))
+        .drop("_value", "_b")
+    )
+    within = Window.partitionBy("_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy("_bucket").agg(F.sum("_neg").alias("_bucket_neg")).select(
+        "_bucket",
+        F.coalesce(
+            F.sum("_bucket_neg").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    ranked = bucketed.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(within), F.lit(0))).join(
+        F.broadcast(offsets), "_bucket"
+    )
     totals = ranked.agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_wins"),
+        F.sum(F.col("_pos") * (F.col("_offset") + F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_wins"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_q"),
     )

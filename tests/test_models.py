@@ -47,6 +47,24 @@ def test_roc_auc_matches_pairwise_count(spark):
     assert abs(auc - wins / (len(pos) * len(neg))) < 1e-12
 
 
+def test_roc_auc_over_many_buckets_with_nulls_and_nan(spark):
+    rnd = random.Random(11)
+    values = [round(rnd.random(), 3) for _ in range(400)] + [None] * 7 + [float("nan")] * 5
+    rows = [(v, int(rnd.random() < 0.4)) for v in values]
+
+    def key(v):
+        # Spark's order: nulls first, NaN after every number.
+        return (0, 0.0) if v is None else (2, 0.0) if v != v else (1, v)
+
+    pos = [key(s) for s, y in rows if y]
+    neg = [key(s) for s, y in rows if not y]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    df = spark.createDataFrame(rows, "s double, y int")
+    for buckets in (1, 7, 64):
+        auc = models.roc_auc(df, "s", "y", buckets=buckets).first().auc
+        assert abs(auc - wins / (len(pos) * len(neg))) < 1e-12
+
+
 def test_risk_scores_are_probabilities_for_new_bookings(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     scores = jobs.cancellation_risk_scores(spark, root)
