@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from slotmetrics.functions import week_start
 from slotmetrics.operators.kpis import ratio
+from slotmetrics.operators.star import broadcast_if_bounded
 
 # The channels given a column of their own in the organizer matrix, in column order.
 MAIN_CHANNELS = ["facebook", "youtube", "tiktok", "google", "linkedin"]
 
+# Slot widths for the double-booking scan, and the meeting count past which an
+# organizer is scanned by the hour instead of by the day.
+DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
+BUSY_ORGANIZER_MEETINGS = 1_000_000
+
 
 def organizer_load(fact: DataFrame) -> DataFrame:
     """Meetings, total and average booked minutes per organizer email."""
@@ -93,14 +100,17 @@ def cancellation_counts(events: DataFrame, by: str) -> DataFrame:
     ).withColumn("cancel_rate", ratio("canceled", "scheduled"))
 
 
-def organizer_overlaps(fact: DataFrame) -> DataFrame:
+def organizer_overlaps(fact: DataFrame, busy_meetings: int = BUSY_ORGANIZER_MEETINGS) -> DataFrame:
     """Double bookings per organizer: meetings, how many overlap another of the
     organizer's meetings, and the most meetings in progress at one instant.
 
-    Meetings occupy [start, end).  Each meeting is cut at UTC midnights into
-    per-day pieces, and the ordered scans run per (organizer, day): two meetings
-    overlap exactly when two of their pieces overlap on some day, and the peak
-    concurrency of an organizer is the peak over its days.
+    Meetings occupy [start, end).  Each meeting is cut at fixed slot boundaries
+    into pieces, and the ordered scans run per (organizer, slot): two meetings
+    overlap exactly when two of their pieces overlap in some slot, and the peak
+    concurrency of an organizer is the peak over its slots.  Slots are UTC days,
+    or hours for an organizer with more than ``busy_meetings`` meetings, so that
+    one very busy organizer is spread over many small sorts instead of a few
+    large ones.
     """
     meetings = fact.where(
         F.col("organizer_email").isNotNull()
@@ -110,21 +120,28 @@ def organizer_overlaps(fact: DataFrame) -> DataFrame:
     ).select(
         "organizer_email",
         F.col("event_id").alias("_id"),
-        F.col("start_time").alias("_s"),
-        F.col("end_time").alias("_e"),
+        F.unix_micros("start_time").alias("_s"),
+        F.unix_micros("end_time").alias("_e"),
     )
-    last_day = F.to_date(F.col("_e") - F.expr("INTERVAL 1 MICROSECOND"))
-    pieces = meetings.select(
-        "*", F.explode(F.sequence(F.to_date("_s"), last_day)).alias("_day")
-    ).select(
+    # At most (meetings / busy_meetings) organizers qualify, so this list stays small.
+    busy = broadcast_if_bounded(
+        meetings.groupBy("organizer_email").count().where(F.col("count") > busy_meetings).select(
+            "organizer_email", F.lit(HOUR_US).alias("_w")
+        )
+    )
+    sized = meetings.join(busy, "organizer_email", "left").withColumn("_w", F.coalesce("_w", F.lit(DAY_US)))
+    # Exact floor division on whole microseconds, also before 1970.
+    first_slot = F.expr("(_s - pmod(_s, _w)) div _w")
+    last_slot = F.expr("(_e - 1 - pmod(_e - 1, _w)) div _w")
+    pieces = sized.select("*", F.explode(F.sequence(first_slot, last_slot)).alias("_slot")).select(
         "organizer_email",
         "_id",
-        "_day",
-        F.greatest(F.col("_s"), F.col("_day").cast("timestamp")).alias("_ps"),
-        F.least(F.col("_e"), F.date_add("_day", 1).cast("timestamp")).alias("_pe"),
+        "_slot",
+        F.timestamp_micros(F.greatest(F.col("_s"), F.col("_slot") * F.col("_w"))).alias("_ps"),
+        F.timestamp_micros(F.least(F.col("_e"), (F.col("_slot") + 1) * F.col("_w"))).alias("_pe"),
     )
-    by_day = Window.partitionBy("organizer_email", "_day")
-    ordered = by_day.orderBy("_ps", "_pe", "_id")
+    by_slot = Window.partitionBy("organizer_email", "_slot")
+    ordered = by_slot.orderBy("_ps", "_pe", "_id")
     flagged = pieces.select(
         "organizer_email",
         "_id",
@@ -138,15 +155,15 @@ def organizer_overlaps(fact: DataFrame) -> DataFrame:
     # at the same instant because touching meetings do not overlap.
     points = pieces.select(
         "organizer_email",
-        "_day",
+        "_slot",
         F.explode(
             F.array(
                 F.struct(F.col("_ps").alias("t"), F.lit(1).alias("d")),
                 F.struct(F.col("_pe").alias("t"), F.lit(-1).alias("d")),
             )
         ).alias("_p"),
-    ).select("organizer_email", "_day", F.col("_p.t").alias("_t"), F.col("_p.d").alias("_d"))
-    sweep = by_day.orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, 0)
+    ).select("organizer_email", "_slot", F.col("_p.t").alias("_t"), F.col("_p.d").alias("_d"))
+    sweep = by_slot.orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, 0)
     running = points.select("organizer_email", F.sum("_d").over(sweep).alias("_in_progress"))
     peak = running.groupBy("organizer_email").agg(F.max("_in_progress").cast("bigint").alias("max_concurrent"))
     counts = per_meeting.groupBy("organizer_email").agg(

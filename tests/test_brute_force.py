@@ -57,6 +57,19 @@ def test_overlaps_match_brute_force(spark, seed):
     assert got["e@x"] == (2, 2, 2)
 
 
+@pytest.mark.parametrize("busy_meetings", [0, 50])
+def test_overlaps_scanned_by_the_hour_match_brute_force(spark, busy_meetings):
+    # 0 scans every organizer by the hour; 50 only the busiest one (about 150 meetings).
+    rows = _meetings(3)
+    fact = spark.createDataFrame(rows, "event_id string, organizer_email string, start_time timestamp, end_time timestamp")
+    result = organizer_overlaps(fact, busy_meetings=busy_meetings).collect()
+    got = {r.organizer_email: (r.meetings, r.overlapping_meetings, r.max_concurrent) for r in result}
+    want = _brute_overlaps(rows)
+    assert got == want
+    assert got["d@x"] == (2, 0, 1)
+    assert got["e@x"] == (2, 2, 2)
+
+
 def test_exact_median_matches_numpy(spark):
     rnd = random.Random(7)
     rows = [("hot", rnd.gauss(0, 50)) for _ in range(5000)]
