@@ -134,6 +134,39 @@ def reschedules_by_channel(invitee_fact: DataFrame) -> DataFrame:
     return counts.withColumn("reschedule_share", ratio("reschedules", "cancellations"))
 
 
+LATE_NOTICE_HOURS = 24.0
+
+
+def cancellation_notice_by_channel(invitee_fact: DataFrame, late_hours: float = LATE_NOTICE_HOURS) -> DataFrame:
+    """How much notice each channel's cancellations give before the meeting starts.
+
+    A canceled (event, invitee) pair is canceled at its first cancellation
+    delivery's creation time; its notice is the time from then to the meeting's
+    start, negative when the meeting had already begun.  Per channel: canceled
+    pairs, pairs whose notice is known, late ones (under ``late_hours``), their
+    share of the known ones and the mean notice in hours.
+    """
+    canceled = invitee_fact.where(F.col("webhook_event") == CANCELED)
+    pairs = canceled.groupBy("channel", "event_id", "invitee_email").agg(
+        F.min("webhook_created_at").alias("_canceled_at"), F.min("start_time").alias("_start")
+    )
+    notice = (F.unix_micros("_start") - F.unix_micros("_canceled_at")) / F.lit(3_600_000_000.0)
+    counts = pairs.withColumn("_notice", notice).groupBy("channel").agg(
+        F.count(F.lit(1)).alias("cancellations"),
+        F.count("_notice").alias("known_notice"),
+        F.count_if(F.col("_notice") < F.lit(late_hours)).alias("late_cancellations"),
+        F.avg("_notice").alias("avg_notice_hours"),
+    )
+    return counts.select(
+        "channel",
+        "cancellations",
+        "known_notice",
+        "late_cancellations",
+        ratio("late_cancellations", "known_notice").alias("late_share"),
+        "avg_notice_hours",
+    )
+
+
 def repeat_bookers(invitee_fact: DataFrame) -> DataFrame:
     """Invitee emails that booked two or more distinct events."""
     created = invitee_fact.where(

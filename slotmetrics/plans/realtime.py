@@ -64,6 +64,11 @@ def reschedules_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return ops.reschedules_by_channel(invitee_fact(spark, root))
 
 
+def cancellation_notice_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled invitees per channel, how many canceled under a day ahead, mean notice."""
+    return ops.cancellation_notice_by_channel(invitee_fact(spark, root))
+
+
 def repeat_bookers(spark: SparkSession, root: str) -> DataFrame:
     """Invitees who booked more than one meeting."""
     return ops.repeat_bookers(invitee_fact(spark, root))
@@ -164,6 +169,17 @@ SELECT channel, count(*) AS cancellations, count(*) FILTER (WHERE moved) AS resc
 FROM pairs GROUP BY channel
 """
 
+CANCELLATION_NOTICE_BY_CHANNEL_SQL = "WITH " + INVITEE_FACT_CTES + """,
+pairs AS (SELECT channel, event_id, invitee_email,
+                 (epoch_us(min(start_time)) - epoch_us(min(webhook_created_at))) / 3600000000.0 AS notice
+          FROM invitee_fact WHERE webhook_event = 'invitee.canceled' GROUP BY ALL)
+SELECT channel, count(*) AS cancellations, count(notice) AS known_notice,
+       count(*) FILTER (WHERE notice < 24) AS late_cancellations,
+       CAST(count(*) FILTER (WHERE notice < 24) AS DOUBLE) / nullif(count(notice), 0) AS late_share,
+       avg(notice) AS avg_notice_hours
+FROM pairs GROUP BY channel
+"""
+
 REPEAT_BOOKERS_SQL = "WITH " + INVITEE_FACT_CTES + """
 SELECT invitee_email, count(DISTINCT event_id) AS bookings, count(DISTINCT channel) AS channels,
        min(invitee_created_at) AS first_booked_at, max(invitee_created_at) AS last_booked_at

@@ -118,3 +118,33 @@ def test_exploded_pages_read_only_used_fields(spark, scratch):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas == ["ReadSchema: struct<collection:array<struct<uri:string,status:string>>>"]
     assert sorted((r.pos, r.status) for r in used.collect()) == [(0, "active"), (1, None), (2, "active")]
+
+
+def test_cancellation_notice_takes_first_cancellation_per_invitee(spark):
+    from slotmetrics.operators.invitees import cancellation_notice_by_channel
+
+    t = dt.datetime
+    rows = [
+        # Two copies of one cancellation: the earlier one counts (48 h of notice).
+        ("ads", "e1", "a@x", "invitee.canceled", t(2025, 1, 1, 0), t(2025, 1, 3, 0)),
+        ("ads", "e1", "a@x", "invitee.canceled", t(2025, 1, 2, 12), t(2025, 1, 3, 0)),
+        # Canceled an hour after the meeting began: negative notice, late.
+        ("ads", "e2", "b@x", "invitee.canceled", t(2025, 1, 5, 11), t(2025, 1, 5, 10)),
+        # No start time: counted, but the notice is unknown.
+        ("ads", "e3", "c@x", "invitee.canceled", t(2025, 1, 5, 11), None),
+        # Creations are not cancellations.
+        ("ads", "e4", "d@x", "invitee.created", t(2025, 1, 5, 11), t(2025, 1, 5, 12)),
+        (None, "e5", "e@x", "invitee.canceled", t(2025, 1, 5, 0), t(2025, 1, 5, 6)),
+    ]
+    fact = spark.createDataFrame(
+        rows,
+        "channel string, event_id string, invitee_email string, webhook_event string,"
+        " webhook_created_at timestamp, start_time timestamp",
+    )
+    got = {r.channel: r for r in cancellation_notice_by_channel(fact).collect()}
+    ads = got["ads"]
+    assert (ads.cancellations, ads.known_notice, ads.late_cancellations) == (3, 2, 1)
+    assert ads.late_share == pytest.approx(0.5)
+    assert ads.avg_notice_hours == pytest.approx((48.0 - 1.0) / 2)
+    assert (got[None].cancellations, got[None].late_cancellations) == (1, 1)
+    assert got[None].avg_notice_hours == pytest.approx(6.0)
