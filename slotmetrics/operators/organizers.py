@@ -91,7 +91,7 @@ def workload_imbalance(fact: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_counts(events: DataFrame, by: str) -> DataFrame:
+def cancellation_counts(events: DataFrame, by: str | list[str]) -> DataFrame:
     """Scheduled (active or canceled) and canceled events per ``by`` with the rate."""
     scheduled = events.where(F.col("status").isin("active", "canceled"))
     return scheduled.groupBy(by).agg(
@@ -100,6 +100,38 @@ def cancellation_counts(events: DataFrame, by: str) -> DataFrame:
     ).withColumn("cancel_rate", ratio("canceled", "scheduled"))
 
 
+# Booking lead-time bands: (order, label, upper bound in days, exclusive); the last is open.
+LEAD_TIME_BANDS = [
+    (1, "under 1 day", 1),
+    (2, "1-2 days", 2),
+    (3, "2-4 days", 4),
+    (4, "4-7 days", 7),
+    (5, "7-14 days", 14),
+    (6, "14-30 days", 30),
+    (7, "30 days or more", None),
+]
+
+
+def cancellation_rate_by_lead_time(events: DataFrame) -> DataFrame:
+    """Cancellation rate per channel and band of booking lead time.
+
+    Lead time is the span from booking (``event_created_at``) to the meeting's
+    start; a start before the booking time falls in the first band, and events
+    missing either time are left out.  Bookings made far ahead cancel more often,
+    so this shows where reminders or confirmations pay off.
+    """
+    lead_us = F.unix_micros("start_time") - F.unix_micros("event_created_at")
+    order = label = None
+    for band, name, upper in LEAD_TIME_BANDS:
+        test = F.lit(True) if upper is None else lead_us < F.lit(upper * DAY_US)
+        order = F.when(test, F.lit(band)) if order is None else order.when(test, F.lit(band))
+        label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
+    timed = events.where(lead_us.isNotNull()).select(
+        "channel", "status", order.alias("band"), label.alias("lead_time_band")
+    )
+    return cancellation_counts(timed, ["channel", "band", "lead_time_band"])
+
+
 def organizer_overlaps(fact: DataFrame, busy_meetings: int = BUSY_ORGANIZER_MEETINGS) -> DataFrame:
     """Double bookings per organizer: meetings, how many overlap another of the
     organizer's meetings, and the most meetings in progress at one instant.

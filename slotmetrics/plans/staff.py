@@ -51,6 +51,12 @@ def cancellation_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return organizers.cancellation_counts(attributed.where(F.col("channel").isNotNull()), "channel")
 
 
+def cancellation_rate_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation rate per channel and band of booking lead time."""
+    attributed = attribute_channel(newest_events(spark, root), dimension(spark, root), how="left")
+    return organizers.cancellation_rate_by_lead_time(attributed.where(F.col("channel").isNotNull()))
+
+
 def _lead_hours(fact: DataFrame) -> DataFrame:
     hours = (F.unix_micros("start_time") - F.unix_micros("event_created_at")) / F.lit(3_600_000_000.0)
     return fact.select("channel", hours.alias("lead_hours")).where(F.col("lead_hours").isNotNull())
@@ -167,6 +173,26 @@ FROM newest_events n JOIN event_type_map m ON n.event_type_uri = m.event_type_ur
 WHERE n.status IN ('active', 'canceled') AND m.channel IS NOT NULL GROUP BY m.channel
 """
 
+CANCELLATION_RATE_BY_LEAD_TIME_SQL = "WITH " + BOOKING_FACT_CTES + """,
+timed AS (
+  SELECT m.channel, n.status, epoch_us(n.start_time) - epoch_us(n.event_created_at) AS lead_us
+  FROM newest_events n JOIN event_type_map m ON n.event_type_uri = m.event_type_uri
+  WHERE n.status IN ('active', 'canceled') AND m.channel IS NOT NULL
+    AND n.start_time IS NOT NULL AND n.event_created_at IS NOT NULL),
+banded AS (
+  SELECT channel, status,
+         CASE WHEN lead_us < 1 * 86400000000 THEN 1 WHEN lead_us < 2 * 86400000000 THEN 2
+              WHEN lead_us < 4 * 86400000000 THEN 3 WHEN lead_us < 7 * 86400000000 THEN 4
+              WHEN lead_us < 14 * 86400000000 THEN 5 WHEN lead_us < 30 * 86400000000 THEN 6 ELSE 7 END AS band
+  FROM timed)
+SELECT channel, band,
+       ['under 1 day', '1-2 days', '2-4 days', '4-7 days', '7-14 days', '14-30 days', '30 days or more'][band]
+         AS lead_time_band,
+       count(*) AS scheduled, count(*) FILTER (WHERE status = 'canceled') AS canceled,
+       CAST(count(*) FILTER (WHERE status = 'canceled') AS DOUBLE) / count(*) AS cancel_rate
+FROM banded GROUP BY channel, band
+"""
+
 BOOKING_LEAD_TIME_BY_CHANNEL_SQL = "WITH " + BOOKING_FACT_CTES + """,
 lt AS (SELECT channel, (epoch_us(start_time) - epoch_us(event_created_at)) / 3600000000.0 AS h
        FROM booking_fact WHERE start_time IS NOT NULL AND event_created_at IS NOT NULL)

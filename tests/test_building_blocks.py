@@ -148,3 +148,30 @@ def test_cancellation_notice_takes_first_cancellation_per_invitee(spark):
     assert ads.avg_notice_hours == pytest.approx((48.0 - 1.0) / 2)
     assert (got[None].cancellations, got[None].late_cancellations) == (1, 1)
     assert got[None].avg_notice_hours == pytest.approx(6.0)
+
+
+def test_cancellation_rate_by_lead_time_band_edges(spark):
+    from slotmetrics.operators.organizers import cancellation_rate_by_lead_time
+
+    t = dt.datetime
+    booked = t(2025, 3, 1, 9)
+    rows = [
+        ("ads", "active", booked, t(2025, 3, 1, 8)),  # starts before booking: first band
+        ("ads", "canceled", booked, t(2025, 3, 2, 8, 59)),  # just under a day
+        ("ads", "active", booked, t(2025, 3, 2, 9)),  # exactly one day: second band
+        ("ads", "canceled", booked, t(2025, 5, 1, 9)),  # two months ahead: open band
+        ("ads", "canceled", booked, None),  # no start: left out
+        ("ads", "deleted", booked, t(2025, 3, 2, 9)),  # neither kept nor canceled
+    ]
+    events = spark.createDataFrame(
+        rows, "channel string, status string, event_created_at timestamp, start_time timestamp"
+    )
+    got = {
+        (r.band, r.lead_time_band): (r.scheduled, r.canceled, r.cancel_rate)
+        for r in cancellation_rate_by_lead_time(events).collect()
+    }
+    assert got == {
+        (1, "under 1 day"): (2, 1, 0.5),
+        (2, "1-2 days"): (1, 0, 0.0),
+        (7, "30 days or more"): (1, 1, 1.0),
+    }
