@@ -1,17 +1,16 @@
-"""Connected components of a co-hosting graph, by distributed label propagation.
-
-Each event links its members as a star around its smallest email (never all
-pairs), so an event with n members adds n - 1 edges.  Every node starts labelled
-with itself; each iteration a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which roughly
-halves the remaining distance.  Iterations repeat until no label changes; each
-iteration's labels are checkpointed to the shared folder so the plan stays short
-and a lost executor only costs the current iteration.
+"""Connected components of a graph given as an edge table.
+
+Two steps alternate until the edges no longer change. The large-star step links every larger
+neighbour of a node to the least node around it; the small-star step does the same for the node
+itself and its smaller neighbours. Both keep the components and shorten every path, so even a long
+chain collapses into stars within a few dozen rounds. Each step is an aggregation and a join, so no
+component is gathered in one task. Each round's edges are checkpointed to the shared folder: the
+plan stays short, and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmetrics.session import cut_lineage
@@ -25,41 +24,35 @@ def star_edges(groups: DataFrame, group_cols: list[str], member: str) -> DataFra
     return linked.select(F.col("_hub").alias("a"), F.col("_m").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _pairs(a: Column, b: Column) -> list[Column]:
+    return [a.alias("a"), b.alias("b")]
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(*_pairs(F.col("b"), F.col("a"))))
+    hubs = both.groupBy("a").agg(F.least("a", F.min("b")).alias("hub"))
+    return both.where("b > a").join(hubs, "a").select(*_pairs(F.col("b"), F.col("hub"))).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    hubs = edges.groupBy("a").agg(F.min("b").alias("hub"))
+    others = edges.join(hubs, "a").where("b > hub").select(*_pairs(F.col("b"), F.col("hub")))
+    return others.unionByName(hubs.select(*_pairs(F.col("a"), F.col("hub")))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple[int, int | None]:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the least node of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``.
+    ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``, in either order.
     """
-    directed = edges.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
-                F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
-            )
-        ).alias("_e")
-    ).select("_e.a", "_e.b")
-    both = cut_lineage(directed.distinct())
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("label")
-        )
-        smallest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = smallest.alias("s").join(
-            smallest.alias("t"), F.col("s.label") == F.col("t.node"), "left"
-        ).select(
-            F.col("s.node").alias("node"),
-            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-        )
-        updated = cut_lineage(hop)
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(F.col("u.label") != F.col("l.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_iterations} iterations")
+    links = cut_lineage(edges.where("a != b").select(*_pairs(F.greatest("a", "b"), F.least("a", "b"))).distinct())
+    before, now = None, _signature(links)
+    while now != before and now[0]:
+        links = cut_lineage(_small_star(_large_star(links)))
+        before, now = now, _signature(links)
+    joined = nodes.select("node").distinct().join(links.withColumnRenamed("a", "node"), "node", "left")
+    return joined.select("node", F.coalesce("b", "node").alias("component"))
