@@ -199,16 +199,31 @@ def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
                     )
 
 
-def _merge_ranges(table: pa.Table) -> pa.Table:
+def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats within shards as they come, and those found by merging each range of fingerprints."""
+    kept = ["anchor", "content", "first", "after"]
+    held: list[dict] = []
+    for batch in batches:
+        within = batch.filter(batch["range"].is_null())
+        yield within.select(kept)
+        for row in batch.filter(batch["range"].is_valid()).to_pylist():
+            if held and (row["anchor"], row["range"]) != (held[0]["anchor"], held[0]["range"]):
+                yield _shared_strings(held)
+                held = []
+            held.append(row)
+    if held:
+        yield _shared_strings(held)
+
+
+def _shared_strings(runs: list[dict]) -> pa.RecordBatch:
     """Strings that were alone in their shard and occur in another one."""
-    prints, contents, offsets = (
-        [np.frombuffer(x, kind) for x in table[c].to_pylist()] for c, kind in (("prints", np.uint64), ("contents", np.int64), ("offsets", np.int32))
-    )
+    prints, contents, offsets = ([np.frombuffer(run[c], kind) for run in runs] for c, kind in (("prints", np.uint64), ("contents", np.int64), ("offsets", np.int32)))
     every = np.sort(np.concatenate(prints))
     found = [np.searchsorted(every, p, "right") - np.searchsorted(every, p) > 1 for p in prints]
     content, offset = (np.concatenate([x[f] for x, f in zip(column, found)]) for column in (contents, offsets))
     content, offset = content[offset >= 0], offset[offset >= 0]
-    return pa.table({"anchor": pa.array(np.full(len(offset), table["anchor"][0].as_py())), "content": content, "first": offset, "after": pa.array(offset + 1, pa.int32())})
+    anchor = np.full(len(offset), runs[0]["anchor"], np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(offset), pa.array(offset + 1, pa.int32())], ["anchor", "content", "first", "after"])
 
 
 def _cut_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -230,7 +245,7 @@ def _cut_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
                 text = text[keep]
             kept.append(text.tobytes())
             spans.append([{"start": a, "end": b} for a, b in covered])
-        yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(spans, span), pa.array(kept, pa.binary())], ["doc", "repeats", "kept"])
+        yield pa.RecordBatch.from_arrays([batch["text"], batch["doc"], pa.array(spans, span), pa.array(kept, pa.binary())], ["text", "doc", "repeats", "kept"])
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
@@ -242,10 +257,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> Da
     ``repeats`` or ``kept`` are replaced, all others stay. ``docs`` must give the same rows in the
     same order when read again, as stored tables do.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    others = [c for c in docs.columns if c not in ("repeats", "kept", text)]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("doc"))
     key = ["anchor", "content"]
     stretches = cut_lineage(
-        rows.mapInArrow(lambda b: _find_stretches(b, length), "row long, start long, strings int, anchor long, content long")
+        rows.select("row", "text").mapInArrow(lambda b: _find_stretches(b, length), "row long, start long, strings int, anchor long, content long")
     )
     distinct = stretches.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "strings")).alias("at"))
     anchors = distinct.groupBy("anchor").agg(F.sum("copies").alias("occurs"), F.count("*").alias("variants")).where("occurs > 1")
@@ -257,21 +273,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> Da
         .groupBy(F.col("at.row").alias("row"))
         .agg(F.collect_list(F.struct("at.start", "at.strings", *key, "copies", "shard", "shards")).alias("wanted"))
     )
-    pieces = rows.join(wanted, "row").select("text", "wanted")
-    pieces = pieces.mapInArrow(lambda b: _cut_stretches(b, length), "strings int, anchor long, content long, copies long, shard int, shards int, piece binary")
-    sharded = pieces.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    found = cut_lineage(sharded.mapInArrow(lambda b: _search_shards(b, length), _FOUND))
-    across = found.where("range is not null").groupBy("anchor", "range").applyInArrow(_merge_ranges, "anchor long, content long, first int, after int")
-    repeats = found.where("range is null").select(*across.columns).unionByName(across)
+    # Both joins with the texts take all columns of ``rows``, so that Spark shuffles the texts once.
+    pieces = rows.join(wanted, "row").mapInArrow(
+        lambda b: _cut_stretches(b, length), "strings int, anchor long, content long, copies long, shard int, shards int, piece binary"
+    )
+    found = pieces.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(lambda b: _search_shards(b, length), _FOUND)
+    ranges = found.repartition("anchor", "range", "content").sortWithinPartitions("anchor", "range")
+    repeats = ranges.mapInArrow(_merge_ranges, "anchor long, content long, first int, after int")
     by_row = (
         stretches.join(repeats, key)
         .groupBy("row")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("after")).alias("after"))).alias("found"))
     )
-    whole = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct("*").alias("doc"))
-    result = T.StructType([
-        T.StructField("doc", docs.schema),
-        *T.StructType.fromDDL("repeats array<struct<start: long, end: long>>, kept binary"),
-    ])
-    cut = whole.join(by_row, "row", "left").select("doc", "text", "found").mapInArrow(lambda b: _cut_repeats(b, length), result)
-    return cut.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in ("repeats", "kept")), "repeats", "kept")
+    result = T.StructType([*rows.schema.fields[1:], *T.StructType.fromDDL("repeats array<struct<start: long, end: long>>, kept binary")])
+    cut = rows.join(by_row, "row", "left").mapInArrow(lambda b: _cut_repeats(b, length), result)
+    return cut.select(*(F.col("text" if c == text else f"doc.`{c}`").alias(c) for c in docs.columns if c in (text, *others)), "repeats", "kept")
