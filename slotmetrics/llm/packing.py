@@ -24,25 +24,33 @@ class WordIds(dict):
     """Token ids of each word, as little-endian 32-bit numbers, encoded when first met.
 
     For tokenizers that never join text across white space. Where a trial shows that letters go to
-    the model in lower case and apart from punctuation, plain words skip the other steps. It starts
-    afresh when it holds very many words, which bounds its memory.
+    the model in lower case and apart from punctuation, plain words skip the other steps. When it
+    holds very many words it starts afresh, but takes over those that are met again.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.plain = False
-        self.plain = self[b"Ab.,"] == self._of_model(b"Ab") + self[b".,"]
+        self.before: dict[bytes, bytes] = {}
+        self.plain = self._encoded(b"Ab.,") == self._of_model(b"ab") + self._encoded(b".,")
 
     def _of_model(self, letters: bytes) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters.lower().decode())], "<u4").tobytes()
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters.decode())], "<u4").tobytes()
+
+    def _encoded(self, word: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,")
-        if self.plain and stem.isalpha():
-            found = self._of_model(stem) + (self[word[len(stem) :]] if len(stem) < len(word) else b"")
-        else:
-            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        found = self.before.get(word)
+        if found is None:
+            letters = word.rstrip(b".,")
+            if not (self.plain and letters.isalpha()):
+                found = self._encoded(word)
+            elif word.islower() and letters == word:
+                found = self._of_model(word)
+            else:
+                found = self[letters.lower()] + (self[word[len(letters) :]] if letters != word else b"")
         if len(self) >= _WORDS_HELD:
+            self.before = dict(self)
             self.clear()
         self[word] = found
         return found
