@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from slotmetrics.session import cut_lineage
 
+_SHARES = 64
+"""Into so many parts the documents of each combination are dealt, as one may hold very many."""
+
 
 def tempered_shares(docs: DataFrame, column: str, tokens: Column, power: float) -> DataFrame:
     """``value``, ``share``: each value's share of tokens raised to ``power``, so small ones gain."""
@@ -57,13 +60,14 @@ def mix_documents(docs: DataFrame, key: str, tokens: Column, targets: dict[str,
     without tokens, or with a value that has no target, go. A null value is a value like others.
     """
     names = list(targets)
-    rows = docs.select(F.struct("*").alias("doc"), *(F.col(c).alias(f"by{i}") for i, c in enumerate(names)), tokens.alias("tokens"))
+    rows = docs.select(F.struct("*").alias("doc"), *(F.col(c).alias(f"by{i}") for i, c in enumerate(names)), tokens.alias("tokens"), (F.monotonically_increasing_id() % _SHARES).cast("int").alias("share"))
     by = [f"by{i}" for i in range(len(names))]
     cells = cut_lineage(rows.groupBy(*by).agg(F.sum("tokens").alias("tokens")))
     ratio = F.col("weight") / F.col("tokens")
     fitted = rake(cells, dict(zip(by, targets.values()))).select(*(F.col(b).alias(f"{b}_of") for b in by), ratio.alias("ratio"))
+    dealt = fitted.withColumn("share_of", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
     most = fitted.agg(F.max("ratio")).first()[0]
-    same = [F.col(b).eqNullSafe(F.col(f"{b}_of")) for b in by]
+    same = [F.col("share") == F.col("share_of")] + [F.col(b).eqNullSafe(F.col(f"{b}_of")) for b in by]
     chance = (F.xxhash64(F.col("doc")[key], F.lit(seed)).bitwiseAND((1 << 53) - 1) / float(1 << 53)).alias("chance")
-    drawn = rows.where("tokens > 0").join(fitted.withColumn("probability", F.col("ratio") / F.lit(most or 1.0)), same).where(chance < F.col("probability"))
+    drawn = rows.where("tokens > 0").join(dealt.withColumn("probability", F.col("ratio") / F.lit(most or 1.0)), same).where(chance < F.col("probability"))
     return drawn.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "mix_probability"), F.col("probability").alias("mix_probability"))
