@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Extended ISO-8601 instant: date, 'T', time, optional fraction, then 'Z' or an offset.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # A leading calendar date in yyyy-MM-dd form; whatever follows it is ignored.
 LEADING_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # A plain decimal number: optional sign, digits, optional fraction; no grouping or words.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # The YYYY/MM/DD folders of a landed file's path.
 DATE_FOLDERS_PATTERN = r"(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/"
@@ -108,8 +108,8 @@ def date_path(ts: Column | str) -> Column:
 
 
 def spend_file_name(day: Column | str) -> Column:
-    """The name of the spend file reporting ``day``."""
-    return F.concat(F.lit("spend_data_"), F.date_format(_col(day), "yyyy-MM-dd"), F.lit(".json"))
+    """The name of the spend file to fetch on ``day``: it reports the day before."""
+    return F.concat(F.lit("spend_data_"), F.date_format(F.date_sub(_col(day), 1), "yyyy-MM-dd"), F.lit(".json"))
 
 
 def week_start(day: Column | str) -> Column:
@@ -118,8 +118,13 @@ def week_start(day: Column | str) -> Column:
 
 
 def is_valid_json(c: Column | str) -> Column:
-    """True when the text is one well-formed JSON value (``null`` included)."""
-    return F.try_parse_json(_col(c)).isNotNull()
+    """True when the text is one well-formed JSON value (``null`` included).
+
+    The parser stops after the first value, so the text is tried inside an array and inside an
+    object: whatever follows the value fits one of them at most.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(a), _col(c), F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return inside[0].isNotNull() & inside[1].isNotNull()
 
 
 def to_json_body(c: Column | str) -> Column:

@@ -112,19 +112,15 @@ NUMERIC_FEATURES = ("f_lead_days", "f_log_lead", "f_duration", "f_start_hour", "
 def cancellation_risk(
     events: DataFrame,
     split: dt.datetime,
-    observed_until: dt.datetime,
     numeric: tuple[str, ...] = ("f_lead_days",),
     categorical: tuple[str, ...] = (),
     reg: float = 0.0,
 ) -> DataFrame:
-    """Score events created on or after ``split`` by their risk of being seen canceled.
+    """Score events created on or after ``split`` by their risk of cancellation.
 
     A logistic regression is fitted on events created before ``split`` (label:
     newest status is 'canceled') using booking-time features; by default only
     the booking lead time, which carries nearly all of the signal in history.
-    Cancellations arrive between booking and the meeting, so a recent booking is
-    only partly observable by ``observed_until``: the probability is multiplied
-    by the observable share of its booking-to-start interval.
     """
     data = booking_features(events).withColumn(
         "label", (F.col("status") == "canceled").cast("double")
@@ -147,15 +143,7 @@ def cancellation_risk(
     stages.append(LogisticRegression(regParam=reg, maxIter=100, standardization=True))
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score)
-    start_us = F.unix_micros("start_time")
-    created_us = F.unix_micros("event_created_at")
-    span = (start_us - created_us).cast("double")
-    observable = F.when(
-        span > 0,
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.lit(int(observed_until.timestamp() * 1e6)) - created_us) / span)),
-    ).otherwise(F.lit(1.0))
-    probability = vector_to_array("probability")[1] * observable
-    return scored.select("event_id", probability.alias("cancel_probability"))
+    return scored.select("event_id", vector_to_array("probability")[1].alias("cancel_probability"))
 
 
 def roc_auc(scored: DataFrame, score: str, label: str, buckets: int = 4096) -> DataFrame:

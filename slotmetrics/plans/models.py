@@ -39,13 +39,6 @@ def scheduled_outcomes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def observed_until(events: DataFrame) -> dt.datetime:
-    """End of the last landing day seen in the data: the snapshot's horizon."""
-    last = events.agg(F.max("ingestion_date")).first()[0]
-    return dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=UTC)
-
-
 def cancellation_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation probability for bookings made on or after the split date."""
-    events = scheduled_outcomes(spark, root)
-    return models.cancellation_risk(events, RISK_SPLIT, observed_until(events))
+    return models.cancellation_risk(scheduled_outcomes(spark, root), RISK_SPLIT)

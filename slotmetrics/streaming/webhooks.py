@@ -26,9 +26,10 @@ from slotmetrics.schemas import SILVER_INVITEE_COLUMNS
 from slotmetrics.session import cut_lineage
 from slotmetrics.sources.landing import (
     JSON_TIMESTAMP_FORMAT,
+    LANDED_BODY_DDL,
     SPEND_FILE_GLOB,
-    WEBHOOK_LANDED_DDL,
     _relative_path,
+    parse_landed_bodies,
     spend_records,
 )
 from slotmetrics.sources.tables import scan_parquet_if_exists
@@ -41,13 +42,13 @@ LATE_AFTER_SECONDS = 6 * 3600
 def read_landed_webhooks(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Landed deliveries as a stream, files picked up in landing order."""
     reader = (
-        spark.readStream.schema(WEBHOOK_LANDED_DDL)
+        spark.readStream.schema(LANDED_BODY_DDL)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("recursiveFileLookup", "true")
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(landing)
+    return parse_landed_bodies(reader.json(landing))
 
 
 def stream_invitee_events(
@@ -83,7 +84,10 @@ def start_live_bookings_hourly(
     count once.  The watermark trails the newest send time by the same six hours,
     so every on-time delivery is still accepted, and an hour's counts are written
     to ``sink`` once the watermark has passed the hour: after that no on-time
-    delivery can change it.
+    delivery can change it.  A sender's clock may run ahead, so a delivery moves the
+    watermark no further than the time it landed; it is still counted under the hour
+    it names, in a row of its own, and :func:`hourly_bookings` adds those up.  Its
+    copies count once if they land within the same six hours.
     """
     raw = _with_copy_key(read_landed_webhooks(spark, landing))
     rows = webhook_invitee_fact(flatten_invitee_events(raw, keep=["_copy_key"]), dim, keep=["_copy_key"])
@@ -101,15 +105,17 @@ def start_live_bookings_hourly(
     )
     counted = (
         timed.where(~is_late)
-        .withWatermark("webhook_created_at", LATE_AFTER)
+        .withColumn("_clock", F.least("webhook_created_at", "real_time_ingestion_timestamp"))
+        .withWatermark("_clock", LATE_AFTER)
         .dropDuplicatesWithinWatermark(["_copy_key"])
-        .groupBy(F.window("webhook_created_at", "1 hour"), "channel")
+        .withColumn("hour", F.date_trunc("hour", "webhook_created_at"))
+        .groupBy(F.window("_clock", "1 hour"), "hour", "channel")
         .agg(
             F.count(F.when(F.col("webhook_event") == CREATED, 1)).alias("created"),
             F.count(F.when(F.col("webhook_event") == CANCELED, 1)).alias("canceled"),
         )
         .select(
-            F.col("window.start").alias("window_start"),
+            F.col("hour").alias("window_start"),
             "channel",
             "created",
             "canceled",
@@ -126,6 +132,12 @@ def start_live_bookings_hourly(
     return late, windows
 
 
+def hourly_bookings(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """The live counts of everything that has arrived, one row per hour and channel."""
+    rows = spark.read.parquet(sink).unionByName(open_hourly_windows(spark, checkpoint))
+    return rows.groupBy("window_start", "channel").agg(*(F.sum(c).alias(c) for c in ("created", "canceled", "net")))
+
+
 def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Hours still open in the live counts' state (not yet past the watermark).
 
@@ -139,7 +151,7 @@ def open_hourly_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     # A struct cast is positional, which names the two buffers.
     named = F.col("value").cast("struct<created:bigint,canceled:bigint>")
     counts = state.select(
-        F.col("key.window.start").alias("window_start"),
+        F.col("key.hour").alias("window_start"),
         F.col("key.channel").alias("channel"),
         named.getField("created").alias("created"),
         named.getField("canceled").alias("canceled"),

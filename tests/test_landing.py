@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from slotmetrics.functions import parse_timestamp, spend_as_double, spend_file_name
 from slotmetrics.sources.landing import (
     classify_webhook_requests,
     ingest_daily_spend,
@@ -68,6 +69,30 @@ def test_landed_bodies_round_trip(spark, scratch):
     assert os.path.isdir(f"{scratch}/landed/ingestion_date=2025-03-01")
 
 
+def test_bodies_land_whole_and_only_if_valid(spark, scratch):
+    # Made-up bodies: fields that no schema names, other JSON values, and text after a value.
+    whole = ['{"event": "x", "cancel_url": "u", "payload": {"extra": [1]}}', "[1,2]", '"txt"', "7"]
+    broken = ['{"a":1} xx', "null null", "1 2", "1,2", "1] [2", '1, "v": 2', '1} {"v": 2', " "]
+    rows = [(f"r{i}", T, "POST", body) for i, body in enumerate([*whole, *broken])]
+    answered = classify_webhook_requests(spark.createDataFrame(rows, "request_id string, received_at timestamp, method string, body string"))
+    assert {r.body for r in answered.where("outcome = 'invalid'").collect()} == set(broken)
+    land_webhooks(answered, f"{scratch}/landed")
+    assert {r.body for r in spark.read.json(f"{scratch}/landed").collect()} == set(whole)
+    assert scan_landed_webhooks(spark, f"{scratch}/landed").count() == len(whole)
+
+
+def test_spend_file_with_one_record_a_line(spark, scratch):
+    os.makedirs(f"{scratch}/ads")
+    with open(f"{scratch}/ads/spend_data_2025-03-01.json", "w", encoding="utf-8") as handle:
+        handle.write("".join(json.dumps({"date": "2025-03-01", "channel": c, "spend": 1}) + "\n" for c in "abc"))
+    assert [(r.source_pos, r.channel) for r in scan_spend_files(spark, scratch).orderBy("source_pos").collect()] == [(0, "a"), (1, "b"), (2, "c")]
+
+
+def test_text_ending_in_a_newline_is_no_time_or_number(spark):
+    row = spark.range(1).select(parse_timestamp(F.lit("2025-03-01T00:00:00Z\n")), spend_as_double(F.lit("12.5\n")), spend_as_double(F.lit("12.5")), spend_file_name(F.lit("2025-03-01").cast("date")))
+    assert tuple(row.first()) == (None, None, 12.5, "spend_data_2025-02-28.json")
+
+
 def _write(root, name, records):
     path = os.path.join(root, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)

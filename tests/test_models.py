@@ -75,4 +75,6 @@ def test_risk_scores_are_probabilities_for_new_bookings(spark, data_dir):
     labelled = scores.join(events.select("event_id", (F.col("status") == "canceled").cast("int").alias("y")), "event_id")
     auc = models.roc_auc(labelled, "cancel_probability", "y").first()
     assert auc._p >= 100 and auc._q >= 100
-    assert auc.auc > 0.55
+    lead = (F.unix_micros("start_time") - F.unix_micros("event_created_at")).cast("double").alias("lead")
+    by_lead = models.roc_auc(scored_events.select(lead, (F.col("status") == "canceled").cast("int").alias("y")), "lead", "y").first()
+    assert auc.auc >= min(0.60, by_lead.auc - 0.005)
