@@ -31,9 +31,12 @@ def infer_and_register(spark: SparkSession, name: str, path: str, source: str =
     """Register the files at ``path`` as table ``name`` (schema read from the files).
 
     A previous registration of the name is dropped first; for an external table
-    that removes only the catalog entry, never the files.  Partitioned tables get
+    that removes only the catalog entry, never the files.  A managed table of that
+    name is refused, as dropping it would delete its data.  Partitioned tables get
     their partition folders registered too.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; registering files under its name would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source=source)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
