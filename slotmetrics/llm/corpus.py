@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.llm.language import fit_text_model, identify_languages
@@ -16,6 +16,7 @@ from slotmetrics.llm.quality import QualityModel, fit_quality, score_quality
 from slotmetrics.llm.repeats import remove_repeats
 from slotmetrics.llm.simhash import near_duplicates
 from slotmetrics.llm.token_counts import section_token_counts
+from slotmetrics.session import cut_lineage
 from slotmetrics.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -27,9 +28,22 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def numbered_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table with ``row``, a number that each row keeps whenever the files are read.
+
+    Spark splits files by the cores it has at the time, so numbers counted along the partitions
+    would change if an executor came or went between two reads. These come from the row's file and
+    its place there. The list of files is sent to all tasks; Spark lists them in one place anyway.
+    """
+    table = read_table(spark, root, name).select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+    numbered = table.select("file_path").distinct().withColumn("file", F.row_number().over(Window.orderBy("file_path")).cast("long"))
+    row = F.shiftleft("file", 40) + F.col("row_index")
+    return table.join(F.broadcast(cut_lineage(numbered)), "file_path").withColumn("row", row).drop("file_path", "file", "row_index")
+
+
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how much of it repeats in strings of 400 bytes, and a digest of the rest."""
-    docs = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    docs = remove_repeats(numbered_table(spark, root, "documents").select("row", "doc_id", "text"), row="row")
     lengths = F.transform("repeats", lambda r: r["end"] - r["start"])
     return docs.select(
         "doc_id",

@@ -248,17 +248,21 @@ def _cut_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([batch["text"], batch["doc"], pa.array(spans, span), pa.array(kept, pa.binary())], ["text", "doc", "repeats", "kept"])
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, row: str | None = None) -> DataFrame:
     """``docs`` with ``repeats``, the byte ranges to remove, and ``kept``, the remaining bytes.
 
     A byte goes if a string of ``length`` bytes that covers it also starts elsewhere in the
     corpus. All copies are removed. Texts are compared as UTF-8 bytes, whole and as given; a null
     text counts as empty and has no repeats. Repeated rows are copies of each other. Columns named
-    ``repeats`` or ``kept`` are replaced, all others stay. ``docs`` must give the same rows in the
-    same order when read again, as stored tables do.
+    ``repeats`` or ``kept`` are replaced, all others stay.
+
+    ``docs`` is read more than once. ``row`` names a column of whole numbers that tells its rows
+    apart; without it rows are numbered as they come, so they must come in the same order and
+    partitions each time.
     """
     others = [c for c in docs.columns if c not in ("repeats", "kept", text)]
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("doc"))
+    number = F.monotonically_increasing_id() if row is None else F.col(row).cast("long")
+    rows = docs.select(number.alias("row"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("doc"))
     key = ["anchor", "content"]
     stretches = cut_lineage(
         rows.select("row", "text").mapInArrow(lambda b: _find_stretches(b, length), "row long, start long, strings int, anchor long, content long")

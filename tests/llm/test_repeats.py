@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from slotmetrics.llm import repeats
+from slotmetrics.llm.corpus import numbered_table, repeated_passages_removed
 from slotmetrics.llm.repeats import remove_repeats
 from slotmetrics.llm.suffixes import common_prefixes, suffix_array
 
@@ -79,3 +80,21 @@ def test_suffixes_are_sorted_and_prefixes_counted():
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id int, text string")).collect() == []
+
+
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, scratch):
+    spark.range(1000).selectExpr("id as doc_id", "repeat(cast(id as string), 300) as text").repartition(5).write.option("parquet.block.size", 50_000).parquet(f"{scratch}/documents.parquet")
+    numbers = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            numbers.append({r.doc_id: r.row for r in numbered_table(spark, scratch, "documents").select("doc_id", "row").collect()})
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert numbers[0] == numbers[1]
+    assert len(set(numbers[0].values())) == 1000
+
+
+def test_empty_stored_table(spark, scratch):
+    spark.createDataFrame([], "doc_id int, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert repeated_passages_removed(spark, scratch).collect() == []
