@@ -26,10 +26,15 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
-    first = near_duplicates(rows, "row", words=3, most=2).where("id = component").select(F.col("id").alias("row"))
-    return rows.join(first, "row", "left_semi").select(docs.columns)
+    """The first document of each group of near-duplicates.
+
+    Rows are stored with their numbers, so that they keep them when they are read again.
+    """
+    folder = fresh_dir(spark, "numbered-documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    first = near_duplicates(rows, "row", "doc.text", words=3, most=2).where("id = component").select(F.col("id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
