@@ -2,7 +2,8 @@
 
 A run takes the listing, keeps the events created strictly after the stored
 cursor, replaces each by its detail (one join, not one request per event), lands
-them as pages under the run's date and id, and only then stores the new cursor.
+them as pages under the run's date and id, and only then stores the new cursor and
+a report of the run.
 The cursor never moves past an event whose detail is still missing, so such an
 event is picked up by a later run instead of being skipped for good.
 """
@@ -10,17 +11,18 @@ event is picked up by a later run instead of being skipped for good.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.functions import parse_timestamp
 from slotmetrics.operators.silver import posexplode_struct_array
+from slotmetrics.session import cut_lineage
 from slotmetrics.sources.tables import scan_parquet_if_exists
 
 PAGE_SIZE = 100
+RUN_REPORT_DDL = "run_id string, landed bigint, missing_detail bigint, cursor_before timestamp, cursor_after timestamp, pages string"
 
 
 def listed_events(listing: DataFrame) -> DataFrame:
@@ -59,6 +61,12 @@ def as_utc(moment: dt.datetime | None) -> dt.datetime | None:
     return moment.astimezone(dt.timezone.utc)
 
 
+def utc_extreme(df: DataFrame, found: Column) -> dt.datetime | None:
+    """A least or greatest instant of ``df``, read as microseconds so that no local clock matters."""
+    micros = df.agg(F.unix_micros(found)).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def detail_availability(details: DataFrame) -> DataFrame:
     """Per uri: whether any detail row has a resource (``_usable``)."""
     return details.where(F.col("uri").isNotNull()).groupBy("uri").agg(
@@ -95,9 +103,9 @@ def missing_details(listed: DataFrame, details: DataFrame, cursor: dt.datetime |
 def advance_cursor(landed: DataFrame, missing: DataFrame, cursor: dt.datetime | None) -> dt.datetime | None:
     """The greatest landed creation time before the earliest missing event, or the
     old cursor when nothing qualifies.  Only two scalars reach the Spark driver."""
-    first_missing = as_utc(missing.agg(F.min("listed_created_at")).first()[0])
+    first_missing = utc_extreme(missing, F.min("listed_created_at"))
     eligible = landed if first_missing is None else landed.where(F.col("listed_created_at") < F.lit(first_missing))
-    newest = as_utc(eligible.agg(F.max("listed_created_at")).first()[0])
+    newest = utc_extreme(eligible, F.max("listed_created_at"))
     if newest is None:
         return cursor
     return newest if cursor is None else max(newest, cursor)
@@ -132,15 +140,16 @@ def write_event_pages(pages: DataFrame, dst: str, run_id: str, run_date: dt.date
 def read_cursor(spark: SparkSession, state: str) -> dt.datetime | None:
     """The stored cursor, or None before the first run."""
     stored = scan_parquet_if_exists(spark, state)
-    if stored is None:
-        return None
-    row = stored.first()
-    return None if row is None else as_utc(row["last_ingested"])
+    return None if stored is None else utc_extreme(stored, F.max("last_ingested"))
 
 
 def store_cursor(spark: SparkSession, state: str, cursor: dt.datetime | None) -> None:
-    """Replace the one-row state table."""
-    spark.createDataFrame([(cursor,)], "last_ingested timestamp").coalesce(1).write.mode("overwrite").parquet(state)
+    """Add the cursor to the state table.
+
+    Nothing is replaced, so a crash leaves the cursor as it was.  A cursor never moves
+    back, so the greatest one stored is the newest.
+    """
+    spark.createDataFrame([(cursor,)], "last_ingested timestamp").coalesce(1).write.mode("append").parquet(state)
 
 
 @dataclass
@@ -166,14 +175,15 @@ def ingest_events_incrementally(
     state: str,
     run_at: dt.datetime,
     visible_until: dt.datetime | None = None,
+    reports: str | None = None,
 ) -> IngestRun:
     """One ingestion run: land events created after the stored cursor, then store
     the advanced cursor.
 
     ``visible_until`` limits the listing to events created at or before it (the
-    listing as the run would have seen it).  A run with nothing to land writes
-    nothing.  Landed rows are cached for the run because they are counted,
-    written and returned.
+    listing as the run would have seen it).  A run with nothing to land writes no
+    pages and no cursor.  A run that found any event adds a row to the table
+    ``reports``: how many events landed, how many lack their detail, and the cursor.
     """
     spark = listing.sparkSession
     cursor = read_cursor(spark, state)
@@ -181,29 +191,21 @@ def ingest_events_incrementally(
     if visible_until is not None:
         listed = listed.where(F.col("listed_created_at") <= F.lit(visible_until))
     landed, missing = enrich_with_detail(qualifying_events(listed, cursor), details)
-    landed = landed.persist()
+    landed = cut_lineage(landed)
     missing_count = missing.count()
     new_cursor = advance_cursor(landed, missing, cursor)
-    path = None
-    if landed.limit(1).count() > 0:
+    landed_count, path = landed.count(), None
+    if landed_count:
         path = write_event_pages(
             nest_event_pages(landed), dst, run_id_for(run_at), run_at.astimezone(dt.timezone.utc).date()
         )
         store_cursor(spark, state, new_cursor)
+    if reports and (landed_count or missing_count):
+        row = (run_id_for(run_at), landed_count, missing_count, cursor, new_cursor, path)
+        spark.createDataFrame([row], RUN_REPORT_DDL).coalesce(1).write.mode("append").parquet(reports)
     return IngestRun(landed, cursor, new_cursor, missing_count, path)
 
 
-def describe_run(run: IngestRun) -> str:
-    return json.dumps(
-        {
-            "cursor_before": None if run.cursor_before is None else run.cursor_before.isoformat(),
-            "cursor_after": None if run.cursor_after is None else run.cursor_after.isoformat(),
-            "missing": run.missing,
-            "pages": run.pages_path,
-        }
-    )
-
-
 def backfill_runs(
     listed: DataFrame,
     details: DataFrame,
@@ -236,7 +238,7 @@ def backfill_runs(
     flagged = valid.join(detail_availability(details), "uri", "left").withColumn(
         "_has_detail", F.coalesce("_usable", F.lit(False))
     )
-    first_missing = as_utc(flagged.where(~F.col("_has_detail")).agg(F.min("listed_created_at")).first()[0])
+    first_missing = utc_extreme(flagged.where(~F.col("_has_detail")), F.min("listed_created_at"))
     # Index (1-based) of the first run that sees an event: the smallest k with t_k >= created.
     offset = F.unix_micros("listed_created_at") - F.lit(start_us)
     first_k = F.greatest(F.lit(1), F.ceil(offset / F.lit(step)) + F.lit(1)).cast("bigint")

@@ -51,8 +51,9 @@ def cost_per_booking_by_campaign(spend_fact: DataFrame, fact: DataFrame, dim: Da
     """Per channel and campaign, the channel's spend split equally among its campaigns.
 
     A channel's campaigns are the distinct campaign values (NULL counts as one) of
-    its dimension rows; a channel with spend but no dimension row has the single
-    campaign NULL.  Every table joined here is at most dimension-sized.
+    its dimension rows, listed also without spend or bookings; a channel with spend
+    but no dimension row has the single campaign NULL.  Every table joined here is at
+    most dimension-sized.
     """
     per_channel = cost_per_booking(spend_fact, fact).select("channel", "total_spend")
     campaigns = (
@@ -60,7 +61,7 @@ def cost_per_booking_by_campaign(spend_fact: DataFrame, fact: DataFrame, dim: Da
     )
     counts = campaigns.groupBy("channel").agg(F.count(F.lit(1)).alias("campaigns"))
     slots = (
-        per_channel.join(campaigns, on="channel", how="left")
+        per_channel.join(campaigns, on="channel", how="full")
         .join(counts, on="channel", how="left")
         .withColumn("campaigns", F.coalesce("campaigns", F.lit(1)))
     )
@@ -70,7 +71,7 @@ def cost_per_booking_by_campaign(spend_fact: DataFrame, fact: DataFrame, dim: Da
         (F.col("s.channel") == F.col("b.channel")) & F.col("s.campaign").eqNullSafe(F.col("b.campaign")),
         "left",
     )
-    allocated = ratio(F.col("s.total_spend"), F.col("s.campaigns"))
+    allocated = ratio(F.coalesce("s.total_spend", F.lit(0)), F.col("s.campaigns"))
     return joined.select(
         F.col("s.channel").alias("channel"),
         F.col("s.campaign").alias("campaign"),

@@ -3,7 +3,7 @@
 One organizer may host a large share of all meetings, so every per-organizer
 result is an aggregation with a map-side partial step.  Where an ordered scan per
 organizer is unavoidable (double bookings), the organizer's meetings are further
-split by day so that no task has to hold one organizer's whole history.
+split by hour so that no task has to hold one organizer's whole history.
 """
 
 from __future__ import annotations
@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 
 from slotmetrics.functions import week_start
 from slotmetrics.operators.kpis import ratio
-from slotmetrics.operators.star import broadcast_if_bounded
 
 # The channels given a column of their own in the organizer matrix, in column order.
 MAIN_CHANNELS = ["facebook", "youtube", "tiktok", "google", "linkedin"]
 
-# Slot widths for the double-booking scan, and the meeting count past which an
-# organizer is scanned by the hour instead of by the day.
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
-BUSY_ORGANIZER_MEETINGS = 1_000_000
 
 
 def organizer_load(fact: DataFrame) -> DataFrame:
@@ -132,76 +128,58 @@ def cancellation_rate_by_lead_time(events: DataFrame) -> DataFrame:
     return cancellation_counts(timed, ["channel", "band", "lead_time_band"])
 
 
-def organizer_overlaps(fact: DataFrame, busy_meetings: int = BUSY_ORGANIZER_MEETINGS) -> DataFrame:
+def organizer_overlaps(fact: DataFrame) -> DataFrame:
     """Double bookings per organizer: meetings, how many overlap another of the
     organizer's meetings, and the most meetings in progress at one instant.
 
-    Meetings occupy [start, end).  Each meeting is cut at fixed slot boundaries
-    into pieces, and the ordered scans run per (organizer, slot): two meetings
-    overlap exactly when two of their pieces overlap in some slot, and the peak
-    concurrency of an organizer is the peak over its slots.  Slots are UTC days,
-    or hours for an organizer with more than ``busy_meetings`` meetings, so that
-    one very busy organizer is spread over many small sorts instead of a few
-    large ones.
+    Meetings occupy [start, end).  Each adds one at its start and takes one away at
+    its end; the running sum over an organizer's instants is the number in progress.
+    A meeting is alone exactly when it is the only one in progress at its start and
+    the organizer's next instant is its own end.
+
+    The running sum has two levels, so that no task sorts an organizer's whole
+    history: within an hour over its instants, and over the hours' totals, of which
+    an organizer has no more than the calendar.  A meeting takes two rows however
+    long it lasts.
     """
-    meetings = fact.where(
-        F.col("organizer_email").isNotNull()
-        & F.col("start_time").isNotNull()
-        & F.col("end_time").isNotNull()
-        & (F.col("end_time") > F.col("start_time"))
-    ).select(
+    meetings = fact.select(
+        "organizer_email", F.unix_micros("start_time").alias("_s"), F.unix_micros("end_time").alias("_e")
+    ).where("organizer_email IS NOT NULL AND _e > _s")
+    ends = meetings.select(
         "organizer_email",
-        F.col("event_id").alias("_id"),
-        F.unix_micros("start_time").alias("_s"),
-        F.unix_micros("end_time").alias("_e"),
-    )
-    # At most (meetings / busy_meetings) organizers qualify, so this list stays small.
-    busy = broadcast_if_bounded(
-        meetings.groupBy("organizer_email").count().where(F.col("count") > busy_meetings).select(
-            "organizer_email", F.lit(HOUR_US).alias("_w")
-        )
+        F.inline(
+            F.array(
+                F.expr("named_struct('_t', _s, '_change', 1, '_starts', 1, '_end', _e)"),
+                F.expr("named_struct('_t', _e, '_change', -1, '_starts', 0, '_end', CAST(NULL AS BIGINT))"),
+            )
+        ),
     )
-    sized = meetings.join(busy, "organizer_email", "left").withColumn("_w", F.coalesce("_w", F.lit(DAY_US)))
     # Exact floor division on whole microseconds, also before 1970.
-    first_slot = F.expr("(_s - pmod(_s, _w)) div _w")
-    last_slot = F.expr("(_e - 1 - pmod(_e - 1, _w)) div _w")
-    pieces = sized.select("*", F.explode(F.sequence(first_slot, last_slot)).alias("_slot")).select(
-        "organizer_email",
-        "_id",
-        "_slot",
-        F.timestamp_micros(F.greatest(F.col("_s"), F.col("_slot") * F.col("_w"))).alias("_ps"),
-        F.timestamp_micros(F.least(F.col("_e"), (F.col("_slot") + 1) * F.col("_w"))).alias("_pe"),
+    hour = F.expr(f"(_t - pmod(_t, {HOUR_US})) div {HOUR_US}")
+    instants = (
+        ends.groupBy("organizer_email", "_t")
+        .agg(F.sum("_change").alias("_change"), F.sum("_starts").alias("_starts"), F.max("_end").alias("_end"))
+        .withColumn("_hour", hour)
     )
-    by_slot = Window.partitionBy("organizer_email", "_slot")
-    ordered = by_slot.orderBy("_ps", "_pe", "_id")
-    flagged = pieces.select(
+    by_hour = Window.partitionBy("organizer_email").orderBy("_hour")
+    hours = instants.groupBy("organizer_email", "_hour").agg(F.sum("_change").alias("_net"), F.min("_t").alias("_first"))
+    hours = hours.select(
         "organizer_email",
-        "_id",
-        (
-            F.coalesce(F.max("_pe").over(ordered.rowsBetween(Window.unboundedPreceding, -1)) > F.col("_ps"), F.lit(False))
-            | F.coalesce(F.lead("_ps").over(ordered) < F.col("_pe"), F.lit(False))
-        ).alias("_overlaps"),
+        "_hour",
+        F.coalesce(F.sum("_net").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_hour).alias("_later"),
     )
-    per_meeting = flagged.groupBy("organizer_email", "_id").agg(F.bool_or("_overlaps").alias("_overlaps"))
-    # Concurrency: +1 at each piece's start, -1 at its end; ends sort before starts
-    # at the same instant because touching meetings do not overlap.
-    points = pieces.select(
+    within = Window.partitionBy("organizer_email", "_hour").orderBy("_t")
+    swept = instants.join(hours, ["organizer_email", "_hour"]).select(
         "organizer_email",
-        "_slot",
-        F.explode(
-            F.array(
-                F.struct(F.col("_ps").alias("t"), F.lit(1).alias("d")),
-                F.struct(F.col("_pe").alias("t"), F.lit(-1).alias("d")),
-            )
-        ).alias("_p"),
-    ).select("organizer_email", "_slot", F.col("_p.t").alias("_t"), F.col("_p.d").alias("_d"))
-    sweep = by_slot.orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, 0)
-    running = points.select("organizer_email", F.sum("_d").over(sweep).alias("_in_progress"))
-    peak = running.groupBy("organizer_email").agg(F.max("_in_progress").cast("bigint").alias("max_concurrent"))
-    counts = per_meeting.groupBy("organizer_email").agg(
-        F.count(F.lit(1)).alias("meetings"),
-        F.count_if("_overlaps").alias("overlapping_meetings"),
+        "_starts",
+        "_end",
+        (F.col("_before") + F.sum("_change").over(within.rowsBetween(Window.unboundedPreceding, 0))).alias("_in_progress"),
+        F.coalesce(F.lead("_t").over(within), "_later").alias("_next"),
     )
-    return counts.join(peak, "organizer_email").select(
-        "organizer_email", "meetings", "overlapping_meetings", "max_concurrent"
+    alone = (F.col("_starts") > 0) & (F.col("_in_progress") == 1) & (F.col("_next") == F.col("_end"))
+    return swept.groupBy("organizer_email").agg(
+        F.sum("_starts").alias("meetings"),
+        (F.sum("_starts") - F.count_if(alone)).alias("overlapping_meetings"),
+        F.max("_in_progress").alias("max_concurrent"),
     )

@@ -172,10 +172,6 @@ def flatten_invitee_events(deliveries: DataFrame, keep: Sequence[str] = ()) -> D
     )
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
-
-
 __all__ = [
     "SILVER_EVENT_COLUMNS",
     "SILVER_INVITEE_COLUMNS",
@@ -187,7 +183,6 @@ __all__ = [
     "flatten_scheduled_events",
     "newest_event_rows",
     "normalize_spend",
-    "select_columns",
     "spend_report_order",
     "spend_source_date",
 ]

@@ -9,6 +9,8 @@ independent of batch order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,34 +63,34 @@ def _check_stored_schema(stored: DataFrame) -> None:
             raise SchemaMismatchError(f"stored column {name} is {found[name]}, expected {kind}")
 
 
+def stored_days(stored: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """The stored rows of some spend days, None standing for rows without one."""
+    day = F.col("spend_date").cast("date")
+    wanted = day.isin([d for d in days if d is not None])
+    if None in days:
+        wanted = wanted | day.isNull()
+    return stored.where(wanted).select(day.alias("spend_date"), *SILVER_SPEND_COLUMNS[1:])
+
+
 def upsert_spend(batch: DataFrame, path: str) -> int:
     """Merge normalized spend rows into the clean table at ``path``.
 
     Returns the number of spend days rewritten (0 for an empty batch, which
     writes nothing).  A stored table with other columns raises before anything
-    is written.  Only the days present in the batch are read back and replaced.
+    is written.  Only the days present in the batch are read back and replaced: their
+    list, no longer than the calendar, prunes the stored table's partitions.
     """
     spark = batch.sparkSession
     batch = batch.select(*SILVER_SPEND_COLUMNS)
     stored = scan_parquet_if_exists(spark, path)
     if stored is not None:
         _check_stored_schema(stored)
-    touched = batch.select("spend_date").distinct()
-    touched_count = touched.count()
-    if touched_count == 0:
+    touched = [r.spend_date for r in batch.select("spend_date").distinct().collect()]
+    if not touched:
         return 0
     combined = batch
     if stored is not None:
-        stored = stored.select(
-            F.col("spend_date").cast("date").alias("spend_date"),
-            *[F.col(c) for c in SILVER_SPEND_COLUMNS[1:]],
-        )
-        kept = stored.join(
-            touched.withColumnRenamed("spend_date", "_day"),
-            stored["spend_date"].eqNullSafe(F.col("_day")),
-            "left_semi",
-        )
-        combined = union_with_existing(kept, batch)
+        combined = union_with_existing(stored_days(stored, touched), batch)
     merged = latest_spend(combined)
     (
         merged.hint("rebalance", "spend_date")
@@ -97,7 +99,7 @@ def upsert_spend(batch: DataFrame, path: str) -> int:
         .partitionBy("spend_date")
         .parquet(path)
     )
-    return touched_count
+    return len(touched)
 
 
 def spend_rejects(silver_rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The star schema: event-type dimension and the three facts.
 
 The dimension is small next to the facts, but it grows with the number of event
-types, so it is broadcast only after its row count has been checked; beyond the
-bound the join falls back to a shuffle join, where adaptive execution splits hot
-event types.
+types, so the joins leave it to Spark to broadcast it by its measured size; beyond
+the session's limit both sides shuffle, and adaptive execution splits hot event
+types.
 """
 
 from __future__ import annotations
@@ -16,36 +16,10 @@ from pyspark.sql import functions as F
 from slotmetrics.functions import spend_as_decimal, truncate_to_day
 from slotmetrics.operators.silver import newest_event_rows
 
-# Largest dimension that is shipped whole to every task: a row bound and a bound
-# on its measured size in bytes (string bytes plus a fixed allowance per value).
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-VALUE_OVERHEAD_BYTES = 16
-
-
 class DuplicateKeyError(ValueError):
     """A dimension key occurs more than once and would multiply fact rows."""
 
 
-def broadcast_if_bounded(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is measured to be small.
-
-    One aggregate pass counts the rows and the bytes of every value (strings by
-    their UTF-8 length); past either bound the join is left to the planner, which
-    then shuffles both sides on the key.
-    """
-    value_bytes = [
-        F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)) + F.lit(VALUE_OVERHEAD_BYTES)
-        for f in df.schema.fields
-    ]
-    row_bytes = sum(value_bytes[1:], value_bytes[0]) if value_bytes else F.lit(0)
-    size = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
-    bounded = size["rows"] <= max_rows and size["bytes"] <= max_bytes
-    return F.broadcast(df) if bounded else df
-
-
 def event_type_dim(mapping: DataFrame) -> DataFrame:
     """The event-type dimension: event_type_uri, channel, campaign, unchanged.
 
@@ -68,7 +42,7 @@ def filter_active_attributed(events: DataFrame) -> DataFrame:
 
 def attribute_channel(df: DataFrame, dim: DataFrame, how: str = "left") -> DataFrame:
     """Add ``channel`` and ``campaign`` by exact event_type_uri; unmapped rows get NULL."""
-    lookup = broadcast_if_bounded(dim.select("event_type_uri", "channel", "campaign"))
+    lookup = dim.select("event_type_uri", "channel", "campaign")
     return df.join(lookup, on="event_type_uri", how=how)
 
 

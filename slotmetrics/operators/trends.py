@@ -17,8 +17,7 @@ from slotmetrics.operators.kpis import ratio
 def booking_spine(fact: DataFrame) -> DataFrame:
     """(booking_date, channel, bookings) for every channel of the fact and every
     calendar day from the fact's earliest to its latest booking_date; 0 on empty days."""
-    dated = fact.where(F.col("booking_date").isNotNull())
-    daily = dated.groupBy("channel", "booking_date").agg(F.count(F.lit(1)).alias("bookings"))
+    daily = fact.groupBy("channel", "booking_date").agg(F.count(F.lit(1)).alias("bookings"))
     everything = Window.partitionBy()
     channels = (
         daily.groupBy("channel")
@@ -94,36 +93,18 @@ def daily_booking_anomalies(spine: DataFrame, baseline_days: int = 28, threshold
 def spend_response(daily: DataFrame, min_days: int = 3) -> DataFrame:
     """Ordinary least squares of daily bookings on daily spend per channel.
 
-    Computed from five running sums per channel, so it is one partial aggregation
-    however many days a channel has.
+    One partial aggregation, however many days a channel has.
     """
     x = F.col("spend").cast("double")
     y = F.col("bookings").cast("double")
-    sums = daily.groupBy("channel").agg(
+    fitted = daily.groupBy("channel").agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(y * y).alias("syy"),
-        F.min(x).alias("_min_x"),
-        F.max(x).alias("_max_x"),
-        F.min(y).alias("_min_y"),
-        F.max(y).alias("_max_y"),
-    )
-    n = F.col("days").cast("double")
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    syy_c = F.col("syy") - F.col("sy") * F.col("sy") / n
-    slope = sxy_c / sxx_c
-    fitted = sums.where((F.col("days") >= min_days) & (F.col("_min_x") != F.col("_max_x")))
-    return fitted.select(
-        "channel",
-        F.col("days").cast("bigint").alias("days"),
-        slope.alias("slope"),
-        (F.col("sy") / n - slope * F.col("sx") / n).alias("intercept"),
-        F.when(F.col("_min_y") == F.col("_max_y"), F.lit(0.0)).otherwise(sxy_c * sxy_c / (sxx_c * syy_c)).alias("r2"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.when(F.min(y) == F.max(y), F.lit(0.0)).otherwise(F.regr_r2(y, x)).alias("r2"),
+        (F.min(x) != F.max(x)).alias("_varies"),
     )
+    return fitted.where((F.col("days") >= min_days) & F.col("_varies")).drop("_varies")
 
 
 __all__ = [

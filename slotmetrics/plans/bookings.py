@@ -201,9 +201,9 @@ COST_PER_BOOKING_BY_CAMPAIGN_SQL = _WITH_FACTS + "," + _CPB_CTE + """,
 campaigns AS (SELECT DISTINCT channel, campaign FROM event_type_map WHERE channel IS NOT NULL),
 campaign_counts AS (SELECT channel, count(*) AS n FROM campaigns GROUP BY channel),
 slots AS (
-  SELECT c.channel, k.campaign, c.total_spend, coalesce(n.n, 1) AS n
-  FROM cpb c LEFT JOIN campaigns k ON k.channel = c.channel
-  LEFT JOIN campaign_counts n ON n.channel = c.channel
+  SELECT coalesce(c.channel, k.channel) AS channel, k.campaign, coalesce(c.total_spend, 0) AS total_spend, coalesce(n.n, 1) AS n
+  FROM cpb c FULL JOIN campaigns k ON k.channel = c.channel
+  LEFT JOIN campaign_counts n ON n.channel = coalesce(c.channel, k.channel)
 ),
 booked AS (SELECT channel, campaign, count(*) AS bookings FROM booking_fact GROUP BY 1, 2)
 SELECT s.channel, s.campaign,

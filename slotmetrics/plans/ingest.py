@@ -31,7 +31,9 @@ BACKFILL_EVERY = dt.timedelta(hours=4)
 
 def event_cursor_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land events created after the cursor, each replaced by its detail, and
-    advance the cursor no further than the earliest event still lacking detail."""
+    advance the cursor no further than the earliest event still lacking detail.
+
+    The run's report, with the number of events lacking detail, is stored beside them."""
     ensure_utc(spark)
     out = out or fresh_dir(spark, "event_cursor_ingest")
     state = f"{out}/state"
@@ -42,6 +44,7 @@ def event_cursor_ingest(spark: SparkSession, root: str, out: str | None = None)
         f"{out}/pages",
         state,
         RUN_AT,
+        reports=f"{out}/runs",
     )
     return run.landed.select(
         "uri", "page", "pos", "listed_created_at", F.col("resource.status").alias("status")

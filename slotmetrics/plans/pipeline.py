@@ -87,15 +87,17 @@ def bronze_to_gold_refresh(spark: SparkSession, root: str, out: str | None = Non
     return run_pipeline(spark, root, dim, out)
 
 
-# The KPI views exposed for ad-hoc SQL, each computed from the facts.
+# The KPI views exposed for ad-hoc SQL, each computed from the spend and booking facts.
 METRIC_VIEWS = {
-    "cost_per_booking": bookings.cost_per_booking,
-    "kpi_totals": bookings.kpi_totals,
-    "daily_bookings_by_channel": bookings.daily_bookings_by_channel,
-    "daily_spend_and_bookings": bookings.daily_spend_and_bookings,
-    "weekly_booking_trend": bookings.weekly_booking_trend,
-    "booking_heatmap": bookings.booking_heatmap,
-    "channel_attribution": bookings.channel_attribution,
+    "cost_per_booking": kpis.cost_per_booking,
+    "kpi_totals": kpis.kpi_totals,
+    "daily_bookings_by_channel": lambda spent, booked: kpis.daily_bookings_by_channel(booked),
+    "daily_spend_and_bookings": kpis.daily_spend_and_bookings,
+    "weekly_booking_trend": lambda spent, booked: kpis.weekly_booking_trend(booked),
+    "booking_heatmap": lambda spent, booked: kpis.booking_heatmap(booked),
+    "channel_attribution": lambda spent, booked: kpis.channel_attribution(
+        kpis.cost_per_booking(spent, booked), bookings.VALUE_PER_BOOKING
+    ),
 }
 
 
@@ -106,26 +108,30 @@ def register_metric_views(views: dict[str, DataFrame]) -> list[str]:
     return list(views)
 
 
-def metric_views_registration(spark: SparkSession, root: str) -> DataFrame:
+def metric_views_registration(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Expose the facts and KPI results as named SQL views.
 
-    Returns one row per view: its name, whether it is a fact or a KPI, and its
+    The facts are stored first, so that a query on a view reads them and not the raw
+    tables.  Returns one row per view: its name, whether it is a fact or a KPI, and its
     row count as seen through the view (so every view is exercised once).
     """
     ensure_utc(spark)
-    kinds = {"scheduled_events_fact": "fact", "webhook_invitee_fact": "fact", "marketing_spend_fact": "fact"}
-    views = {
-        "scheduled_events_fact": booking_fact(spark, root),
-        "webhook_invitee_fact": invitee_fact(spark, root),
-        "marketing_spend_fact": spend_fact(spark, root),
+    out = out or fresh_dir(spark, "metric_views_registration")
+    facts = {
+        "scheduled_events_fact": (booking_fact(spark, root), "ingestion_date"),
+        "webhook_invitee_fact": (invitee_fact(spark, root), "ingestion_date"),
+        "marketing_spend_fact": (spend_fact(spark, root), "spend_date"),
     }
-    for name, job in METRIC_VIEWS.items():
-        kinds[name] = "kpi"
-        views[name] = job(spark, root)
-    counts = [
-        spark.sql(f"SELECT '{name}' AS view_name, '{kinds[name]}' AS kind, count(*) AS row_count FROM `{name}`")
-        for name in register_metric_views(views)
-    ]
+    views = {}
+    for name, (fact, by) in facts.items():
+        write_partitioned_fact(fact, f"{out}/{name}", by)
+        views[name] = spark.read.schema(fact.schema).parquet(f"{out}/{name}").select(fact.columns)
+    spent, booked = views["marketing_spend_fact"], views["scheduled_events_fact"]
+    views |= {name: job(spent, booked) for name, job in METRIC_VIEWS.items()}
+    counts = []
+    for name in register_metric_views(views):
+        kind = "fact" if name in facts else "kpi"
+        counts.append(spark.sql(f"SELECT '{name}' AS view_name, '{kind}' AS kind, count(*) AS row_count FROM `{name}`"))
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -23,7 +23,6 @@ from slotmetrics.operators.silver import flatten_invitee_events, normalize_spend
 from slotmetrics.operators.spend import upsert_spend
 from slotmetrics.operators.star import webhook_invitee_fact
 from slotmetrics.schemas import SILVER_INVITEE_COLUMNS
-from slotmetrics.session import cut_lineage
 from slotmetrics.sources.landing import (
     JSON_TIMESTAMP_FORMAT,
     LANDED_BODY_DDL,
@@ -168,27 +167,16 @@ def merge_by_key(table: str, keys: list[str], buckets: int):
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-        stored = scan_parquet_if_exists(spark, table)
+        updated = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+        touched = [r.bucket for r in updated.select("bucket").distinct().collect()]
+        stored = scan_parquet_if_exists(batch.sparkSession, table)
         merged = updated
         if stored is not None:
-            touched = updated.select("bucket").distinct()
-            current = stored.join(touched, "bucket", "left_semi")
-            condition = reduce(
-                lambda acc, k: acc & F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")),
-                keys[1:],
-                F.col(f"c.{keys[0]}").eqNullSafe(F.col(f"u.{keys[0]}")),
-            )
-            kept = current.alias("c").join(updated.alias("u"), condition, "left_anti")
-            merged = kept.unionByName(updated)
-        (
-            cut_lineage(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+            same = reduce(lambda a, b: a & b, (F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys))
+            current = stored.where(F.col("bucket").isin(touched))
+            merged = current.alias("c").join(updated.alias("u"), same, "left_anti").unionByName(updated)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+        updated.unpersist()
 
     return merge
 
@@ -221,27 +209,43 @@ def read_invitee_state(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*STATE_COLUMNS)
 
 
-def start_dedup_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, buckets: int = 16
-) -> StreamingQuery:
-    """Keep exactly one row per delivered change in ``table``, dropping redeliveries.
+def append_new_groups(table: str):
+    """A ``foreachBatch`` function that adds the first copy of each delivery not yet in ``table``.
+
+    Copies were sent at the same time, so they share a partition by the day of sending,
+    and only the days of the batch are looked up.  A retried batch finds what it has
+    already written and adds the rest.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("_copy_key").agg(
+            F.min_by(F.struct(*SILVER_INVITEE_COLUMNS), F.struct("received_at", "delivery_id")).alias("_first")
+        )
+        new = first.select("_copy_key", "_first.*").withColumn("sent_on", F.to_date("webhook_created_at"))
+        stored = scan_parquet_if_exists(batch.sparkSession, table)
+        if stored is not None:
+            days = [r[0] for r in batch.select(F.to_date("webhook_created_at")).distinct().collect()]
+            sent_on = F.col("sent_on").cast("date")
+            known = stored.where(sent_on.isin([d for d in days if d is not None]) | (sent_on.isNull() & F.lit(None in days)))
+            new = new.join(known.select("_copy_key"), "_copy_key", "left_anti")
+        new.hint("rebalance", "sent_on").write.mode("append").partitionBy("sent_on").parquet(table)
+
+    return append
+
+
+def start_dedup_stream(spark: SparkSession, landing: str, table: str, checkpoint: str) -> StreamingQuery:
+    """Add exactly one row per delivered change to ``table``, dropping redeliveries.
 
-    Copies (equal event, send time and payload) share a content digest.  A
-    streaming aggregation keyed by the digest keeps, in its state store, the copy
-    that landed first (then the smallest delivery id); each micro-batch upserts
-    the groups it touched into ``table``, so a group is stored once however many
-    copies arrive and across restarts.
+    Copies (equal event, send time and payload) share a content digest.  Of those that
+    arrive together the one that landed first stays (then the smallest delivery id);
+    later ones find it in the table, which serves as the state across restarts.  Rows
+    are only ever added, so readers downstream see each change once.
     """
     raw = _with_copy_key(read_landed_webhooks(spark, landing))
-    flat = flatten_invitee_events(raw, keep=["_copy_key"])
-    first = flat.groupBy("_copy_key").agg(
-        F.min_by(F.struct(*SILVER_INVITEE_COLUMNS), F.struct("received_at", "delivery_id")).alias("_first")
-    )
-    rows = first.select("_copy_key", "_first.*")
     return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge_by_key(table, ["_copy_key"], buckets))
+        flatten_invitee_events(raw, keep=["_copy_key"])
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append_new_groups(table))
         .trigger(availableNow=True)
         .start()
     )

@@ -57,17 +57,13 @@ def test_overlaps_match_brute_force(spark, seed):
     assert got["e@x"] == (2, 2, 2)
 
 
-@pytest.mark.parametrize("busy_meetings", [0, 50])
-def test_overlaps_scanned_by_the_hour_match_brute_force(spark, busy_meetings):
-    # 0 scans every organizer by the hour; 50 only the busiest one (about 150 meetings).
-    rows = _meetings(3)
+def test_a_meeting_that_never_ends_is_two_rows(spark):
+    # Made-up end times centuries ahead, as a wrong entry would have.
+    rows = [("m1", "a@x", dt.datetime(2025, 3, 1, 9), dt.datetime(9999, 1, 1)), ("m2", "a@x", dt.datetime(2025, 3, 2, 9), dt.datetime(2025, 3, 2, 10)),
+            ("m3", "b@x", dt.datetime(1960, 3, 1, 9), dt.datetime(2900, 1, 1)), ("m4", "b@x", dt.datetime(2900, 1, 1), dt.datetime(2900, 1, 2))]
     fact = spark.createDataFrame(rows, "event_id string, organizer_email string, start_time timestamp, end_time timestamp")
-    result = organizer_overlaps(fact, busy_meetings=busy_meetings).collect()
-    got = {r.organizer_email: (r.meetings, r.overlapping_meetings, r.max_concurrent) for r in result}
-    want = _brute_overlaps(rows)
-    assert got == want
-    assert got["d@x"] == (2, 0, 1)
-    assert got["e@x"] == (2, 2, 2)
+    got = {tuple(r) for r in organizer_overlaps(fact).collect()}
+    assert got == {("a@x", 2, 2, 2), ("b@x", 2, 0, 1)}
 
 
 def test_exact_median_matches_numpy(spark):

@@ -11,7 +11,8 @@ from slotmetrics.functions import first_organizer, nested_field, parse_json_body
 from slotmetrics.operators.ingestion import filter_after_cursor, filter_valid_created_at
 from slotmetrics.operators.kpis import slice_bookings
 from slotmetrics.operators.spend import SchemaMismatchError, union_with_existing
-from slotmetrics.operators.star import broadcast_if_bounded, filter_active_attributed
+from slotmetrics.operators.quantiles import broadcast_if_bounded
+from slotmetrics.operators.star import filter_active_attributed
 
 UTC = dt.timezone.utc
 

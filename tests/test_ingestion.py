@@ -59,6 +59,17 @@ def test_second_run_lands_only_after_the_cursor(spark, scratch):
     assert all(int(u[2:]) > 7 for u in again)
 
 
+def test_each_run_reports_what_lacks_detail(spark, scratch):
+    listing, details = _fixture(spark)
+    for hours in (0, 4):
+        ingestion.ingest_events_incrementally(listing, details, f"{scratch}/pages", f"{scratch}/state", DAY + dt.timedelta(days=3, hours=hours), reports=f"{scratch}/runs")
+    reports = spark.read.parquet(f"{scratch}/runs").orderBy("run_id").collect()
+    assert [(r.landed, r.missing_detail) for r in reports] == [(20, 2), (14, 2)]
+    assert reports[0].cursor_before is None and reports[0].cursor_after == reports[1].cursor_before
+    assert not ingestion.ingest_events_incrementally(listing.limit(0), details, f"{scratch}/pages", f"{scratch}/state", DAY, reports=f"{scratch}/runs").missing
+    assert spark.read.parquet(f"{scratch}/runs").count() == 2
+
+
 def test_nothing_new_writes_nothing(spark, scratch):
     listing, details = _fixture(spark)
     empty_details = details.where("uri = 'none'")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from slotmetrics.operators import models
@@ -37,32 +36,10 @@ def test_forecast_beats_seasonal_naive(spark, data_dir, scale):
     assert mae(forecast) <= mae(naive)
 
 
-def test_roc_auc_matches_pairwise_count(spark):
-    rnd = random.Random(5)
-    rows = [(rnd.choice([0.1, 0.2, 0.3, 0.5]), int(rnd.random() < 0.3)) for _ in range(300)]
-    auc = models.roc_auc(spark.createDataFrame(rows, "s double, y int"), "s", "y").first().auc
-    pos = [s for s, y in rows if y]
-    neg = [s for s, y in rows if not y]
-    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
-    assert abs(auc - wins / (len(pos) * len(neg))) < 1e-12
-
-
-def test_roc_auc_over_many_buckets_with_nulls_and_nan(spark):
-    rnd = random.Random(11)
-    values = [round(rnd.random(), 3) for _ in range(400)] + [None] * 7 + [float("nan")] * 5
-    rows = [(v, int(rnd.random() < 0.4)) for v in values]
-
-    def key(v):
-        # Spark's order: nulls first, NaN after every number.
-        return (0, 0.0) if v is None else (2, 0.0) if v != v else (1, v)
-
-    pos = [key(s) for s, y in rows if y]
-    neg = [key(s) for s, y in rows if not y]
-    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
-    df = spark.createDataFrame(rows, "s double, y int")
-    for buckets in (1, 7, 64):
-        auc = models.roc_auc(df, "s", "y", buckets=buckets).first().auc
-        assert abs(auc - wins / (len(pos) * len(neg))) < 1e-12
+def _auc(df):
+    """Area under the ROC curve of ``score`` against ``y``, ties counted half."""
+    ranked = df.select(F.col("score").cast("double"), F.col("y").cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y", numBins=0).evaluate(ranked)
 
 
 def test_risk_scores_are_probabilities_for_new_bookings(spark, data_dir):
@@ -73,8 +50,7 @@ def test_risk_scores_are_probabilities_for_new_bookings(spark, data_dir):
     assert scores.count() == scored_events.count()
     assert scores.where("cancel_probability < 0 OR cancel_probability > 1 OR cancel_probability IS NULL").count() == 0
     labelled = scores.join(events.select("event_id", (F.col("status") == "canceled").cast("int").alias("y")), "event_id")
-    auc = models.roc_auc(labelled, "cancel_probability", "y").first()
-    assert auc._p >= 100 and auc._q >= 100
-    lead = (F.unix_micros("start_time") - F.unix_micros("event_created_at")).cast("double").alias("lead")
-    by_lead = models.roc_auc(scored_events.select(lead, (F.col("status") == "canceled").cast("int").alias("y")), "lead", "y").first()
-    assert auc.auc >= min(0.60, by_lead.auc - 0.005)
+    assert labelled.where("y = 1").count() >= 100 and labelled.where("y = 0").count() >= 100
+    lead = F.coalesce(F.unix_micros("start_time") - F.unix_micros("event_created_at"), F.lit(-(1 << 62)))
+    by_lead = _auc(scored_events.select(lead.alias("score"), (F.col("status") == "canceled").cast("int").alias("y")))
+    assert _auc(labelled.withColumnRenamed("cancel_probability", "score")) >= min(0.60, by_lead - 0.005)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from slotmetrics.operators.silver import normalize_spend
-from slotmetrics.operators.spend import SchemaMismatchError, latest_spend, restatement_audit, upsert_spend
+from slotmetrics.operators.spend import SchemaMismatchError, latest_spend, restatement_audit, stored_days, upsert_spend
 
 RAW = "source_file string, source_pos int, date string, channel string, spend string"
 
@@ -73,6 +73,16 @@ def test_untouched_days_survive(spark, scratch):
     assert days == {dt.date(2024, 3, 4), dt.date(2024, 3, 5)}
 
 
+def test_only_touched_days_are_read_back(spark, scratch):
+    path = f"{scratch}/clean"
+    upsert_spend(normalize_spend(spark.createDataFrame(ROWS, RAW)), path)
+    stored = spark.read.parquet(path)
+    some = stored_days(stored, [dt.date(2024, 3, 4)])
+    assert len(some.inputFiles()) < len(stored.inputFiles()) or "PartitionFilters: [" in some._jdf.queryExecution().toString()
+    assert {r.spend_date for r in some.collect()} == {dt.date(2024, 3, 4)}
+    assert {r.spend_date for r in stored_days(stored, [None]).collect()} == {None}
+
+
 def test_empty_batch_writes_nothing(spark, scratch):
     path = f"{scratch}/clean"
     assert upsert_spend(normalize_spend(spark.createDataFrame([], RAW)), path) == 0
