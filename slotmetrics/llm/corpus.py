@@ -97,16 +97,18 @@ def text_form(text: Column) -> Column:
 def mixed(docs: DataFrame) -> DataFrame:
     """A sample of documents in which small sources, languages and topics weigh a little more.
 
-    A token counts as four bytes. Each share of tokens is raised to a power just under one.
+    A token counts as four bytes. Each share of tokens is raised to a power just under one. The
+    sample has about as many tokens as the documents: some of the small ones come more than once.
     """
     docs = docs.withColumn("topic", text_form(F.col("text")))
     tokens = F.ceil(F.octet_length("text") / 4)
-    return mix_documents(docs, "doc_id", tokens, {c: tempered_shares(docs, c, tokens, MIX_POWER) for c in ("source", "lang", "topic")})
+    budget = docs.agg(F.sum(tokens)).first()[0] or 0
+    return mix_documents(docs, "doc_id", tokens, {c: tempered_shares(docs, c, tokens, MIX_POWER) for c in ("source", "lang", "topic")}, budget=budget)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The documents drawn for training, with the probability each was drawn with."""
-    return mixed(read_table(spark, root, "documents")).select("doc_id", "source", "lang", "topic", "mix_probability")
+    """The documents drawn for training, by copy, with the probability each was drawn with."""
+    return mixed(read_table(spark, root, "documents")).select("doc_id", "source", "lang", "topic", "mix_copy", "mix_probability")
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:

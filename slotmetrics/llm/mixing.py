@@ -50,14 +50,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return fitted.drop("off")
 
 
-def mix_documents(docs: DataFrame, key: str, tokens: Column, targets: dict[str, DataFrame], seed: int = 0) -> DataFrame:
-    """A sample of ``docs`` whose tokens follow the target shares, with ``mix_probability``.
+def mix_documents(docs: DataFrame, key: str, tokens: Column, targets: dict[str, DataFrame], seed: int = 0, budget: int | None = None) -> DataFrame:
+    """A sample of ``docs`` whose tokens follow the target shares, with ``mix_copy`` and ``mix_probability``.
 
-    ``targets`` maps columns of ``docs`` to target shares (``value``, ``share``). Each document is
-    kept with the calibrated probability of its combination of values, the largest being one, so
-    no document repeats and as many stay as the targets allow. The draw is a hash of ``key`` and
-    ``seed``: the same in every run, and rows with equal keys stay or go together. Documents
-    without tokens, or with a value that has no target, go. A null value is a value like others.
+    ``targets`` maps columns of ``docs`` to target shares (``value``, ``share``). ``budget`` is the
+    number of tokens to draw. Each combination of values gets its part of them: where it has fewer,
+    its documents come several times, numbered from zero in ``mix_copy``, so that a rare combination
+    takes nothing from the others. ``mix_probability`` is the chance that this copy had: one for
+    whole copies, the fraction for the last. Without a budget no document repeats, and the
+    combination that is shortest of its target limits the size of the whole sample.
+
+    The draw is a hash of ``key`` and ``seed``: the same in every run, and rows with equal keys stay
+    or go together. Documents without tokens, or with a value that has no target, go. A null value
+    is a value like others.
     """
     names = list(targets)
     rows = docs.select(F.struct("*").alias("doc"), *(F.col(c).alias(f"by{i}") for i, c in enumerate(names)), tokens.alias("tokens"), (F.monotonically_increasing_id() % _SHARES).cast("int").alias("share"))
@@ -66,8 +71,13 @@ def mix_documents(docs: DataFrame, key: str, tokens: Column, targets: dict[str,
     ratio = F.col("weight") / F.col("tokens")
     fitted = rake(cells, dict(zip(by, targets.values()))).select(*(F.col(b).alias(f"{b}_of") for b in by), ratio.alias("ratio"))
     dealt = fitted.withColumn("share_of", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
-    most = fitted.agg(F.max("ratio")).first()[0]
+    if budget is None:
+        copies = F.col("ratio") / F.lit(fitted.agg(F.max("ratio")).first()[0] or 1.0)
+    else:
+        copies = F.col("ratio") * F.lit(float(budget))
     same = [F.col("share") == F.col("share_of")] + [F.col(b).eqNullSafe(F.col(f"{b}_of")) for b in by]
-    chance = (F.xxhash64(F.col("doc")[key], F.lit(seed)).bitwiseAND((1 << 53) - 1) / float(1 << 53)).alias("chance")
-    drawn = rows.where("tokens > 0").join(dealt.withColumn("probability", F.col("ratio") / F.lit(most or 1.0)), same).where(chance < F.col("probability"))
-    return drawn.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "mix_probability"), F.col("probability").alias("mix_probability"))
+    chance = F.xxhash64(F.col("doc")[key], F.lit(seed)).bitwiseAND((1 << 53) - 1) / float(1 << 53)
+    drawn = rows.where("tokens > 0").join(dealt.withColumn("copies", copies), same).where(chance < F.col("copies"))
+    drawn = drawn.select("doc", "copies", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("copies") - chance) - 1)).alias("copy"))
+    new = {"mix_copy": F.col("copy"), "mix_probability": F.least(F.lit(1.0), F.col("copies") - F.col("copy"))}
+    return drawn.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in new), *(column.alias(c) for c, column in new.items()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -12,14 +13,16 @@ def test_every_stage_takes_odd_rows(spark, data_dir):
     # Made-up rows: repeats, nulls in every column, and a very long text.
     odd = [(None, None, None, None, None), (5, "a b c " * 40_000, None, "src1", 240_000), (7, "", "en", None, 0)]
     docs = source.unionByName(source.limit(20)).union(spark.createDataFrame(odd, source.schema)).checkpoint()
-    counts = [docs.count()]
+    counts, sizes = [docs.count()], {}
     for name, stage in corpus_pipeline.STAGES:
         after = stage(spark, docs, root).checkpoint()
         counts.append(after.count())
         if name != "packing":
             assert after.columns == source.columns
+            sizes[name] = after.agg(F.sum(F.octet_length("text"))).first()[0]
         docs, before = after, docs
-    assert counts[0] > counts[1] >= counts[2] > counts[3] > counts[4] > 0
+    assert counts[0] > counts[1] >= counts[2] > counts[3] > 0 and counts[4] > 0
+    assert sizes["mixing sources"] == pytest.approx(sizes["SimHash near-dedup"], rel=0.1)
     assert docs.select("doc_id").distinct().count() == before.select("doc_id").distinct().count()
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
 

@@ -83,3 +83,17 @@ def test_sample_follows_targets(spark):
     assert sum(r.lang is None for r in found) / len(found) == pytest.approx(0.5, abs=0.05)
     assert len({r.id for r in found}) == len(found) and max(r.mix_probability for r in found) == 1
     assert mix_documents(docs.limit(0), "id", F.col("tokens"), even).collect() == []
+
+
+def test_rare_source_takes_nothing_from_others(spark):
+    rows = [(i, "big" if i % 4 else "mid", 10) for i in range(4000)] + [(4000, "rare", 10)]
+    docs = spark.createDataFrame(rows, "id int, source string, tokens int")
+    shares = spark.createDataFrame([("big", 0.72), ("mid", 0.279375), ("rare", 0.000625)], "value string, share double")
+    found = mix_documents(docs, "id", F.col("tokens"), {"source": shares}, budget=40_000).collect()
+    kept = Counter(r.source for r in found)
+    assert kept["big"] == pytest.approx(0.72 * 4000, rel=0.03)
+    assert kept["mid"] == pytest.approx(0.279375 * 4000, rel=0.03)
+    assert kept["rare"] in (2, 3)
+    assert len({(r.id, r.mix_copy) for r in found}) == len(found)
+    assert {r.id for r in found if r.source == "mid"} == set(range(0, 4000, 4))
+    assert all(r.mix_probability == 1 for r in found if r.source != "big" and r.mix_copy == 0)
