@@ -76,7 +76,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_lines_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without the lines that a tenth of their source's documents carry."""
+    """Documents without the lines that over one in 200 of their source's documents carry."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
     return drop_boilerplate_lines(docs, "source")
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 _SHARES = 64
 
 
-def drop_boilerplate_lines(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.005, least_pages: int = 5) -> DataFrame:
     """``pages`` without lines found on over ``ratio`` of their site's pages.
 
     ``dropped_lines`` counts the lines taken out of each page. A line counts once a page, without
-    the white space around it; blank lines are never dropped. A line must be on ``least_pages``
+    the white space around it; blank lines are never dropped. Menus and notices of one section
+    stand on few of a large site's pages, so the ratio is low. A line must be on ``least_pages``
     pages, so that small sites keep their texts, and a page made up of such lines alone is a copy
     and stays whole. Repeated rows are pages of their own. Pages without a site keep every line,
     null texts stay null.

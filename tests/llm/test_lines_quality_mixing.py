@@ -38,6 +38,16 @@ def test_lines_drop_by_share_of_site(spark):
     assert drop_boilerplate_lines(spark.createDataFrame([], "id int, host string, text string"), "host").collect() == []
 
 
+def test_lines_of_one_section_go(spark):
+    # Made-up pages: a notice on 2% and a phrase on 0.3% of a large site, and a small site.
+    rows = [(i, "large", f"own {i}" + "\nnotice" * (i % 50 == 0) + "\nphrase" * (i % 333 == 1)) for i in range(2000)]
+    rows += [(2000 + i, "small", f"own {i}" + "\nnotice" * (i < 4)) for i in range(20)]
+    found = drop_boilerplate_lines(spark.createDataFrame(rows, "id int, host string, text string"), "host").collect()
+    left = Counter((r.host, line) for r in found for line in r.text.split("\n") if not line.startswith("own"))
+    assert left == {("large", "phrase"): 7, ("small", "notice"): 4}
+    assert sum(r.dropped_lines for r in found) == 40
+
+
 def test_quality_learns_from_pairs(spark):
     rng = random.Random(3)
     prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(5, 90)))
