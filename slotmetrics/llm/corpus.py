@@ -21,6 +21,7 @@ from slotmetrics.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
 MIX_POWER = 0.9
+_HOST = r"^\w+://(?:[^/@]*@)?([^/:?#]+)"
 
 
 def tokenizer_path(name: str) -> str:
@@ -81,6 +82,18 @@ def site_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     return drop_boilerplate_lines(docs, "source")
 
 
+def page_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """The text lines of web pages without those that over one in 200 pages of their host carry.
+
+    Each block of a page is a line; tags within a line, such as links, leave no trace.
+    """
+    text = F.regexp_replace("html", r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>|</?(a|abbr|b|code|em|font|i|mark|small|span|strong|sub|sup|u)\b[^>]*>", "")
+    lines = F.transform(F.split(F.regexp_replace(text, "<[^>]*>", "\n"), "\n"), lambda line: F.trim(line))
+    host = F.lower(F.regexp_extract("url", _HOST, 1))
+    pages = read_table(spark, root, "pages").select("page_id", F.when(host != "", host).alias("host"), F.array_join(F.filter(lines, lambda line: line != ""), "\n").alias("text"))
+    return drop_boilerplate_lines(pages, "host")
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     pieces = pack_documents(read_table(spark, root, "documents"), "doc_id", tokenizer_path("word_bpe_49k.json"))
@@ -114,7 +127,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every web page."""
     model = fit_text_model(read_table(spark, root, "documents"), "doc_id", "text", "lang")
-    host = F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)
+    host = F.regexp_extract("url", _HOST, 1)
     some = lambda column: F.when(column != "", F.lower(column))
     pages = read_table(spark, root, "pages").select(
         "page_id",

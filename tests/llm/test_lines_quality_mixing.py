@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slotmetrics.llm.corpus import page_lines_removed
 from slotmetrics.llm.lines import drop_boilerplate_lines
 from slotmetrics.llm.mixing import mix_documents, rake
 from slotmetrics.llm.quality import features, fit_pairs, fit_quality, score_quality
@@ -48,6 +49,16 @@ def test_lines_of_one_section_go(spark):
     assert sum(r.dropped_lines for r in found) == 40
 
 
+def test_page_lines_go_by_host(spark, scratch):
+    # Made-up pages: one menu on every page of a host, and once on another host.
+    page = "<html><style>p{}</style><body><ul><li><a href='/'>Home</a></li></ul><!-- x --><p>Own <b>text</b> %d</p></body></html>"
+    rows = [(i, f"https://{'A' if i % 2 else 'a'}.example.com:80/{i}", page % i) for i in range(8)]
+    rows += [(8, "http://b.example.com/", page % 8), (9, None, page % 9), (10, "http://b.example.com/", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: (r.host, r.text) for r in page_lines_removed(spark, scratch).collect()}
+    assert found == {i: ("a.example.com", f"Own text {i}") for i in range(8)} | {8: ("b.example.com", "Home\nOwn text 8"), 9: (None, "Home\nOwn text 9"), 10: ("b.example.com", None)}
+
+
 def test_quality_learns_from_pairs(spark):
     rng = random.Random(3)
     prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(5, 90)))
