@@ -22,32 +22,6 @@ SKETCH_ACCURACY = 10_000
 HISTOGRAM_BINS = 1024
 RANK_LIMIT = 100_000
 
-# Largest list of ranges that is shipped whole to every task: a row bound and a bound
-# on its measured size in bytes (string bytes plus a fixed allowance per value).
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-VALUE_OVERHEAD_BYTES = 16
-
-
-def broadcast_if_bounded(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is measured to be small.
-
-    One aggregate pass counts the rows and the bytes of every value (strings by
-    their UTF-8 length); past either bound the join is left to the planner, which
-    then shuffles both sides on the key.  For checkpointed tables, whose size the
-    planner does not know.
-    """
-    value_bytes = [
-        F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)) + F.lit(VALUE_OVERHEAD_BYTES)
-        for f in df.schema.fields
-    ]
-    row_bytes = sum(value_bytes[1:], value_bytes[0]) if value_bytes else F.lit(0)
-    size = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
-    bounded = size["rows"] <= max_rows and size["bytes"] <= max_bytes
-    return F.broadcast(df) if bounded else df
-
 
 def approx_quantiles(
     df: DataFrame, group: str, value: str, quantiles: dict[str, float], count_as: str
@@ -88,7 +62,7 @@ def _narrow(rows: DataFrame, ranges: DataFrame, bins: int) -> DataFrame:
     lower bin and the upper rank the first value of the upper bin, so the median
     is known.
     """
-    bounds = broadcast_if_bounded(ranges.select("_g", "_lo", "_hi"))
+    bounds = ranges.select("_g", "_lo", "_hi")
     hist = (
         rows.join(bounds, "_g")
         .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
@@ -197,7 +171,7 @@ def exact_median(
         "_g", F.coalesce("_median", "_lo").alias("median")
     )
     open_ranges = ranges.where(F.col("_median").isNull() & (F.col("_lo") < F.col("_hi")))
-    to_rank = broadcast_if_bounded(open_ranges.select("_g", "_lo", "_hi", "_k1", "_k2", "_below"))
+    to_rank = open_ranges.select("_g", "_lo", "_hi", "_k1", "_k2", "_below")
     candidates = rows.join(to_rank, "_g").where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
     ranked = candidates.withColumn(
         "_r", F.row_number().over(Window.partitionBy("_g").orderBy("_v")) + F.col("_below")

@@ -11,7 +11,7 @@ from slotmetrics.functions import first_organizer, nested_field, parse_json_body
 from slotmetrics.operators.ingestion import filter_after_cursor, filter_valid_created_at
 from slotmetrics.operators.kpis import slice_bookings
 from slotmetrics.operators.spend import SchemaMismatchError, union_with_existing
-from slotmetrics.operators.quantiles import broadcast_if_bounded
+from slotmetrics.operators.quantiles import exact_median
 from slotmetrics.operators.star import filter_active_attributed
 
 UTC = dt.timezone.utc
@@ -93,17 +93,11 @@ def test_filter_active_attributed(spark):
     assert [r.event_id for r in filter_active_attributed(df).collect()] == ["e1"]
 
 
-def test_broadcast_only_within_measured_bounds(spark):
-    dim = spark.createDataFrame([("t" * 50, "fb", None)] * 10, "event_type_uri string, channel string, campaign string")
-    facts = spark.range(100).select(F.lit("t" * 50).alias("event_type_uri"))
-
-    def broadcasts(side):
-        plan = facts.join(side, "event_type_uri")._jdf.queryExecution().optimizedPlan().toString()
-        return "broadcast" in plan.lower()
-
-    assert broadcasts(broadcast_if_bounded(dim))
-    assert not broadcasts(broadcast_if_bounded(dim, max_rows=9))
-    assert not broadcasts(broadcast_if_bounded(dim, max_bytes=500))
+def test_median_leaves_the_choice_of_join_to_spark(spark):
+    values = spark.createDataFrame([("a", float(i)) for i in range(10)] + [("b", 3.0)], "g string, v double")
+    found = exact_median(values, "g", "v")
+    assert "broadcast" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert {r.g: r.median for r in found.collect()} == {"a": 4.5, "b": 3.0}
 
 
 def test_exploded_pages_read_only_used_fields(spark, scratch):
