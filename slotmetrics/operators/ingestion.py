@@ -11,6 +11,7 @@ event is picked up by a later run instead of being skipped for good.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -111,17 +112,19 @@ def advance_cursor(landed: DataFrame, missing: DataFrame, cursor: dt.datetime |
     return newest if cursor is None else max(newest, cursor)
 
 
-def nest_event_pages(landed: DataFrame) -> DataFrame:
+def nest_event_pages(landed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Regroup landed events into pages of at most 100, in listing order.
 
     Events keep the page they were listed on; a listed page longer than the page
-    size is split.  Each output page is sorted by position.
+    size is split.  Each output page is sorted by position.  Rows that differ in the
+    columns ``by`` never share a page.
     """
     chunk = F.floor(F.col("pos") / PAGE_SIZE)
-    grouped = landed.groupBy("page", chunk.alias("_chunk")).agg(
+    grouped = landed.groupBy(*by, "page", chunk.alias("_chunk")).agg(
         F.sort_array(F.collect_list(F.struct("pos", "resource"))).alias("_items")
     )
     return grouped.select(
+        *by,
         "page",
         "_chunk",
         F.transform("_items", lambda item: item["resource"]).alias("collection"),
@@ -206,58 +209,101 @@ def ingest_events_incrementally(
     return IngestRun(landed, cursor, new_cursor, missing_count, path)
 
 
-def backfill_runs(
-    listed: DataFrame,
+def last_stored_run(spark: SparkSession, runs: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """When the newest reported run took place, and the cursor it stored."""
+    stored = scan_parquet_if_exists(spark, runs)
+    if stored is None:
+        return None, None
+    return utc_extreme(stored, F.max("run_at")), utc_extreme(stored, F.max("cursor_after"))
+
+
+def run_backfill(
+    listing: DataFrame,
     details: DataFrame,
+    dst: str,
     first_run: dt.datetime,
     last_run: dt.datetime,
     every: dt.timedelta,
-) -> tuple[DataFrame, DataFrame]:
-    """The outcome of a whole series of cursor runs, computed in one pass.
-
-    Runs happen at ``first_run``, ``first_run + every``, ... up to ``last_run``;
-    run t sees the listed events created at or before t and restarts from the
-    cursor the previous run stored (none for the first).  Returns
-    ``(landings, cursors)``: one row per landed listed event with ``first_run_at``
-    and ``times_landed``, and one row per run with the cursor it stored.
-
-    Why one pass is exact: the details do not change between runs, so let m be the
-    earliest creation time of any parseable listed event without a usable detail.
-    Every event created before m has its detail, so each run's cursor is simply
-    the greatest creation time at or before the run that is also before m; once
-    a run has seen m the cursor stops just short of it for good.  Hence an event
-    created before m lands exactly once (in the first run that sees it) and an
-    event created at or after m lands in every run from the first that sees it
-    to the last.  The event-level work is one join and one projection, and only
-    per-run aggregates (bounded by the number of runs) are windowed.
+    runs_at_once: int = 276,
+) -> None:
+    """Catch up with cursor runs at ``first_run``, ``first_run + every``, ... up to ``last_run``.
+
+    Run t sees the events listed as created at or before t and starts from the cursor that the run
+    before it stored.  Runs are worked off in stretches of ``runs_at_once``.  A stretch reads the
+    cursor from the last run reported in ``dst/runs``, lands its pages, and reports its runs last.
+    So a backfill that was stopped goes on after the last reported run, by calling this again.
     """
-    step = int(every.total_seconds() * 1_000_000)
-    start_us = int(first_run.timestamp() * 1_000_000)
-    runs = (int((last_run - first_run).total_seconds() * 1_000_000) // step) + 1
-    valid = filter_valid_created_at(listed)
-    flagged = valid.join(detail_availability(details), "uri", "left").withColumn(
-        "_has_detail", F.coalesce("_usable", F.lit(False))
+    spark = listing.sparkSession
+    listed = listed_events(listing)
+    while True:
+        done, cursor = last_stored_run(spark, f"{dst}/runs")
+        start = first_run if done is None else done + every
+        left = (last_run - start) // every + 1
+        if left < 1:
+            return
+        _land_runs(listed, details, dst, cursor, start, min(left, runs_at_once), every)
+
+
+def _land_runs(
+    listed: DataFrame, details: DataFrame, dst: str, cursor: dt.datetime | None, start: dt.datetime, runs: int, every: dt.timedelta
+) -> None:
+    """Land what ``runs`` runs from ``start`` on find after ``cursor``, then report each run.
+
+    Details do not change while a stretch is worked off, so all its runs share one join.  Let m be
+    the creation time of the first event without detail.  Events created before m land once, in the
+    first run that sees them, and the cursor follows them.  It stays short of m for good, so all
+    later events land again in every run.  Those repeats are equal: they are counted, and the event
+    is written once, with the first of these runs.
+    """
+    spark = listed.sparkSession
+    step, start_us = every // dt.timedelta(microseconds=1), round(start.timestamp() * 1_000_000)
+    seen = qualifying_events(listed, cursor).where(F.col("listed_created_at") <= F.lit(start + (runs - 1) * every))
+    late = F.unix_micros("listed_created_at") - start_us
+    number = F.when(late > 0, F.expr(f"({step - 1} + unix_micros(listed_created_at) - {start_us}) div {step}")).otherwise(0)
+    found = seen.join(detail_availability(details), "uri", "left").select(
+        *seen.columns, number.alias("run"), F.coalesce("_usable", F.lit(False)).alias("lands")
     )
-    first_missing = utc_extreme(flagged.where(~F.col("_has_detail")), F.min("listed_created_at"))
-    # Index (1-based) of the first run that sees an event: the smallest k with t_k >= created.
-    offset = F.unix_micros("listed_created_at") - F.lit(start_us)
-    first_k = F.greatest(F.lit(1), F.ceil(offset / F.lit(step)) + F.lit(1)).cast("bigint")
-    seen = flagged.select("*", first_k.alias("_k")).where(F.col("_k") <= runs)
-    marked = seen
-    before_m = F.lit(True) if first_missing is None else F.col("listed_created_at") < F.lit(first_missing)
-    landings = marked.where("_has_detail").select(
-        "page",
-        "pos",
-        "uri",
-        F.timestamp_micros(F.lit(start_us) + (F.col("_k") - 1) * F.lit(step)).alias("first_run_at"),
-        F.when(before_m, F.lit(1)).otherwise(F.lit(runs) - F.col("_k") + 1).cast("bigint").alias("times_landed"),
+    found = cut_lineage(found)
+    first_missing = utc_extreme(found.where("not lands"), F.min("listed_created_at"))
+    passed = F.lit(True) if first_missing is None else F.col("listed_created_at") < F.lit(first_missing)
+    run_at = F.timestamp_micros(F.lit(start_us) + F.col("run") * step)
+
+    landed = found.where("lands").select("page", "pos", "uri", "run", run_at.alias("first_run_at"), F.when(passed, 1).otherwise(runs - F.col("run")).cast("bigint").alias("times_landed"))
+    _write_pages_of_runs(landed, details, f"{dst}/pages")
+    landed.drop("run").write.mode("overwrite").parquet(f"{dst}/landings/from_run={run_id_for(start)}")
+
+    counts = found.groupBy("run").agg(
+        F.count("*").alias("found"),
+        F.count_if("lands").alias("lands"),
+        F.count_if(passed).alias("passed"),
+        F.max(F.when(passed, F.col("listed_created_at"))).alias("newest"),
+        F.min(F.when(~F.col("lands"), F.col("listed_created_at"))).alias("missing_at"),
     )
-    per_run = marked.where(before_m).groupBy("_k").agg(F.max("listed_created_at").alias("_newest"))
-    spark = listed.sparkSession
-    run_index = spark.range(1, runs + 1).withColumnRenamed("id", "_k")
-    upto = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    cursors = run_index.join(per_run, "_k", "left").select(
-        F.timestamp_micros(F.lit(start_us) + (F.col("_k") - 1) * F.lit(step)).alias("run_at"),
-        F.max("_newest").over(upto).alias("cursor"),
+    by_run = Window.orderBy("run")
+    upto, earlier = by_run.rowsBetween(Window.unboundedPreceding, 0), by_run.rowsBetween(Window.unboundedPreceding, -1)
+    behind = F.coalesce(F.sum("passed").over(earlier), F.lit(0))
+    total = lambda name: F.coalesce(F.sum(name).over(upto), F.lit(0)) - behind
+    report = spark.range(runs).withColumnRenamed("id", "run").join(counts, "run", "left").select(
+        run_at.alias("run_at"),
+        F.coalesce(F.max("newest").over(earlier), F.lit(cursor).cast("timestamp")).alias("cursor_before"),
+        total("found").alias("qualifying"),
+        total("lands").alias("landed"),
+        (total("found") - total("lands")).alias("missing"),
+        F.min("missing_at").over(upto).alias("oldest_missing_at"),
+        F.coalesce(F.max("newest").over(upto), F.lit(cursor).cast("timestamp")).alias("cursor_after"),
     )
-    return landings, cursors
+    report.coalesce(1).write.mode("append").parquet(f"{dst}/runs")
+
+
+def _write_pages_of_runs(landed: DataFrame, details: DataFrame, dst: str) -> None:
+    """As :func:`write_event_pages`, for many runs at once; replaces what the same runs left before."""
+    usable = details.where(F.col("resource").isNotNull()).dropDuplicates(["uri"]).select("uri", "resource")
+    run = [F.to_date("first_run_at").alias("ingestion_date"), F.date_format("first_run_at", "yyyyMMdd'T'HHmmss'Z'").alias("run_id")]
+    pages = nest_event_pages(landed.select("page", "pos", "uri", *run).join(usable, "uri"), ["ingestion_date", "run_id"])
+    pages.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date", "run_id").json(dst)
+
+
+def backfill_landings(spark: SparkSession, dst: str) -> DataFrame:
+    """What the runs reported in ``dst`` landed: each listed event's first run and number of runs."""
+    stored = spark.read.parquet(f"{dst}/landings")
+    return stored.groupBy("page", "pos", "uri").agg(F.min("first_run_at").alias("first_run_at"), F.sum("times_landed").alias("times_landed"))

@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotmetrics.functions import week_start
+from slotmetrics.operators.intervals import DAY_US, in_time_order
 from slotmetrics.operators.kpis import ratio
 
 # The channels given a column of their own in the organizer matrix, in column order.
 MAIN_CHANNELS = ["facebook", "youtube", "tiktok", "google", "linkedin"]
 
-DAY_US = 86_400_000_000
-HOUR_US = 3_600_000_000
-
 
 def organizer_load(fact: DataFrame) -> DataFrame:
     """Meetings, total and average booked minutes per organizer email."""
@@ -136,11 +134,7 @@ def organizer_overlaps(fact: DataFrame) -> DataFrame:
     its end; the running sum over an organizer's instants is the number in progress.
     A meeting is alone exactly when it is the only one in progress at its start and
     the organizer's next instant is its own end.
-
-    The running sum has two levels, so that no task sorts an organizer's whole
-    history: within an hour over its instants, and over the hours' totals, of which
-    an organizer has no more than the calendar.  A meeting takes two rows however
-    long it lasts.
+    A meeting takes two rows however long it lasts.
     """
     meetings = fact.select(
         "organizer_email", F.unix_micros("start_time").alias("_s"), F.unix_micros("end_time").alias("_e")
@@ -149,37 +143,18 @@ def organizer_overlaps(fact: DataFrame) -> DataFrame:
         "organizer_email",
         F.inline(
             F.array(
-                F.expr("named_struct('_t', _s, '_change', 1, '_starts', 1, '_end', _e)"),
-                F.expr("named_struct('_t', _e, '_change', -1, '_starts', 0, '_end', CAST(NULL AS BIGINT))"),
+                F.expr("named_struct('t', _s, 'change', 1, '_starts', 1, '_end', _e)"),
+                F.expr("named_struct('t', _e, 'change', -1, '_starts', 0, '_end', CAST(NULL AS BIGINT))"),
             )
         ),
     )
-    # Exact floor division on whole microseconds, also before 1970.
-    hour = F.expr(f"(_t - pmod(_t, {HOUR_US})) div {HOUR_US}")
-    instants = (
-        ends.groupBy("organizer_email", "_t")
-        .agg(F.sum("_change").alias("_change"), F.sum("_starts").alias("_starts"), F.max("_end").alias("_end"))
-        .withColumn("_hour", hour)
-    )
-    by_hour = Window.partitionBy("organizer_email").orderBy("_hour")
-    hours = instants.groupBy("organizer_email", "_hour").agg(F.sum("_change").alias("_net"), F.min("_t").alias("_first"))
-    hours = hours.select(
-        "organizer_email",
-        "_hour",
-        F.coalesce(F.sum("_net").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.lead("_first").over(by_hour).alias("_later"),
-    )
-    within = Window.partitionBy("organizer_email", "_hour").orderBy("_t")
-    swept = instants.join(hours, ["organizer_email", "_hour"]).select(
-        "organizer_email",
-        "_starts",
-        "_end",
-        (F.col("_before") + F.sum("_change").over(within.rowsBetween(Window.unboundedPreceding, 0))).alias("_in_progress"),
-        F.coalesce(F.lead("_t").over(within), "_later").alias("_next"),
+    instants = ends.groupBy("organizer_email", "t").agg(
+        F.sum("change").alias("change"), F.sum("_starts").alias("_starts"), F.max("_end").alias("_end")
     )
-    alone = (F.col("_starts") > 0) & (F.col("_in_progress") == 1) & (F.col("_next") == F.col("_end"))
+    swept = in_time_order(instants, "organizer_email", ["change"])
+    alone = (F.col("_starts") > 0) & (F.col("change_now") == 1) & (F.col("next_t") == F.col("_end"))
     return swept.groupBy("organizer_email").agg(
         F.sum("_starts").alias("meetings"),
         (F.sum("_starts") - F.count_if(alone)).alias("overlapping_meetings"),
-        F.max("_in_progress").alias("max_concurrent"),
+        F.max("change_now").alias("max_concurrent"),
     )

@@ -97,8 +97,8 @@ def explode_event_pages(pages: DataFrame) -> DataFrame:
     return posexplode_struct_array(pages, "collection", "pos", "event")
 
 
-def flatten_scheduled_events(exploded: DataFrame) -> DataFrame:
-    """Exploded page elements to the clean scheduled-events columns."""
+def flatten_scheduled_events(exploded: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Exploded page elements to the clean scheduled-events columns, then those in ``keep``."""
     e = F.col("event")
     start = parse_timestamp(e.getField("start_time"))
     end = parse_timestamp(e.getField("end_time"))
@@ -120,6 +120,7 @@ def flatten_scheduled_events(exploded: DataFrame) -> DataFrame:
         organizer.getField("name").alias("organizer_name"),
         nested_field(e, "calendar_event.external_id").alias("calendar_event_id"),
         date_from_path("source_file").alias("ingestion_date"),
+        *keep,
     )
 
 

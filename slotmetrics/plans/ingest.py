@@ -58,29 +58,27 @@ def missing_event_details(spark: SparkSession, root: str) -> DataFrame:
     return ingestion.missing_details(listed, read_table(spark, root, "event_details"), CURSOR)
 
 
+def _backfill(spark: SparkSession, root: str, out: str) -> None:
+    ensure_utc(spark)
+    listing, details = read_table(spark, root, "event_listing"), read_table(spark, root, "event_details")
+    ingestion.run_backfill(listing, details, out, BACKFILL_FIRST_RUN, BACKFILL_LAST_RUN, BACKFILL_EVERY)
+
+
 def event_backfill_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """What four-hourly cursor runs over the period land, and how often.
 
-    The per-run cursors are stored as a table (one row per run, in order) next to
-    the result; the event-level outcome is computed in one pass.
-    """
-    ensure_utc(spark)
+    With the folder ``out`` of a backfill that was stopped, only the runs still due are made."""
     out = out or fresh_dir(spark, "event_backfill_runs")
-    listed = ingestion.listed_events(read_table(spark, root, "event_listing"))
-    landings, cursors = ingestion.backfill_runs(
-        listed,
-        read_table(spark, root, "event_details"),
-        BACKFILL_FIRST_RUN,
-        BACKFILL_LAST_RUN,
-        BACKFILL_EVERY,
-    )
-    cursors.coalesce(1).write.mode("overwrite").parquet(f"{out}/cursors")
-    last = spark.read.parquet(f"{out}/cursors").orderBy(F.col("run_at").desc()).first()
-    final = None if last is None else ingestion.as_utc(last["cursor"])
-    return landings.select(
-        "page", "pos", "uri", "first_run_at", "times_landed",
-        F.lit(final).cast("timestamp").alias("final_cursor"),
-    )
+    _backfill(spark, root, out)
+    final = ingestion.last_stored_run(spark, f"{out}/runs")[1]
+    return ingestion.backfill_landings(spark, out).withColumn("final_cursor", F.lit(final).cast("timestamp"))
+
+
+def ingestion_run_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each of these runs found, landed and missed, and how far it moved the cursor."""
+    out = out or fresh_dir(spark, "ingestion_run_report")
+    _backfill(spark, root, out)
+    return spark.read.parquet(f"{out}/runs")
 
 
 def webhook_request_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

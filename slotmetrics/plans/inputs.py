@@ -7,10 +7,13 @@ that persist tables live in :mod:`slotmetrics.plans.refresh`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotmetrics.operators.silver import (
     event_pages_to_silver,
+    explode_event_pages,
     flatten_invitee_events,
+    flatten_scheduled_events,
     newest_event_rows,
     normalize_spend,
 )
@@ -55,6 +58,14 @@ def newest_events(spark: SparkSession, root: str) -> DataFrame:
     return newest_event_rows(silver_events(spark, root))
 
 
+def hosted_events(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`newest_events`, with ``hosts``: the emails of all members, organizer first."""
+    ensure_utc(spark)
+    exploded = explode_event_pages(read_table(spark, root, "event_pages").select("source_file", "collection"))
+    hosts = F.col("event.event_memberships").getField("user_email").alias("hosts")
+    return newest_event_rows(flatten_scheduled_events(exploded, keep=[hosts]))
+
+
 def booking_fact(spark: SparkSession, root: str) -> DataFrame:
     return scheduled_events_fact(silver_events(spark, root), dimension(spark, root))
 

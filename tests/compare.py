@@ -16,7 +16,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per raw table of ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*RAW_TABLES, "meeting_outcomes", "booking_values"):
+    for name in (*RAW_TABLES, "meeting_outcomes", "booking_values", "staff_hours"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 

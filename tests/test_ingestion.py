@@ -1,5 +1,5 @@
 """Cursor runs over a hand-built listing: one run, a series of runs, and the
-one-pass backfill checked against literally running the series."""
+backfill of many runs checked against making each run by itself."""
 
 from __future__ import annotations
 
@@ -79,28 +79,42 @@ def test_nothing_new_writes_nothing(spark, scratch):
     assert run.landed.count() == 0
 
 
-def test_backfill_equals_running_every_run(spark, scratch):
+def test_a_backfill_stopped_halfway_equals_running_every_run(spark, scratch):
     listing, details = _fixture(spark)
     first_run = DAY + dt.timedelta(hours=4)
     last_run = DAY + dt.timedelta(days=3)
     every = dt.timedelta(hours=4)
-    landed_by_run = {}
+    expected: dict[tuple, list] = {}
+    reports = []
     t = first_run
     while t <= last_run:
         run = ingestion.ingest_events_incrementally(listing, details, f"{scratch}/pages", f"{scratch}/state", t, visible_until=t)
-        landed_by_run[t] = [(r.page, r.pos) for r in run.landed.collect()]
+        landed = run.landed.collect()
+        for r in landed:
+            expected.setdefault((r.page, r.pos), []).append(t)
+        reports.append((t, run.cursor_before, len(landed) + run.missing, len(landed), run.missing, run.cursor_after))
         t += every
-    expected: dict[tuple, list] = {}
-    for t, keys in sorted(landed_by_run.items()):
-        for key in keys:
-            expected.setdefault(key, []).append(t)
-    final_cursor = ingestion.read_cursor(spark, f"{scratch}/state")
-
-    landings, cursors = ingestion.backfill_runs(ingestion.listed_events(listing), details, first_run, last_run, every)
-    got = {(r.page, r.pos): (ingestion.as_utc(r.first_run_at), r.times_landed) for r in landings.collect()}
-    assert got == {k: (v[0], len(v)) for k, v in expected.items()}
-    last = cursors.orderBy(F.col("run_at").desc()).first()
-    assert ingestion.as_utc(last.cursor) == final_cursor
+
+    once, stopped = f"{scratch}/once", f"{scratch}/stopped"
+    ingestion.run_backfill(listing, details, once, first_run, last_run, every)
+    ingestion.run_backfill(listing, details, stopped, first_run, DAY + dt.timedelta(hours=20), every, runs_at_once=3)
+    assert spark.read.parquet(f"{stopped}/runs").count() == 5
+    # It was stopped while it landed the next runs: their pages are there, but not their reports.
+    ingestion.run_backfill(listing, details, f"{scratch}/other", DAY + dt.timedelta(hours=24), last_run, every, runs_at_once=99)
+    spark.read.parquet(f"{scratch}/other/landings").drop("from_run").write.parquet(f"{stopped}/landings/from_run=20250302T000000Z")
+    ingestion.run_backfill(listing, details, stopped, first_run, last_run, every, runs_at_once=99)
+    for out in (once, stopped):
+        got = {(r.page, r.pos): (ingestion.as_utc(r.first_run_at), r.times_landed) for r in ingestion.backfill_landings(spark, out).collect()}
+        assert got == {k: (v[0], len(v)) for k, v in expected.items()}
+        runs = spark.read.parquet(f"{out}/runs").orderBy("run_at").collect()
+        as_run = [(ingestion.as_utc(r.run_at), ingestion.as_utc(r.cursor_before), r.qualifying, r.landed, r.missing, ingestion.as_utc(r.cursor_after)) for r in runs]
+        assert as_run == reports
+        gaps = {ingestion.as_utc(r.oldest_missing_at) for r in runs}
+        ev7 = listing.selectExpr("explode(collection) e").where("e.uri = 'ev7'").selectExpr("to_timestamp(e.created_at)").first()[0]
+        assert gaps == {None, ingestion.as_utc(ev7)}
+    pages = spark.read.json(f"{once}/pages")
+    assert pages.agg(F.sum("event_count")).first()[0] == len(expected)
+    assert pages.select("run_id").distinct().count() == len({runs[0] for runs in expected.values()})
 
 
 def test_landed_pages_read_back_as_clean_events(spark, scratch):
