@@ -224,7 +224,7 @@ def run_backfill(
     first_run: dt.datetime,
     last_run: dt.datetime,
     every: dt.timedelta,
-    runs_at_once: int = 276,
+    runs_at_once: int = 552,
 ) -> None:
     """Catch up with cursor runs at ``first_run``, ``first_run + every``, ... up to ``last_run``.
 
@@ -234,7 +234,7 @@ def run_backfill(
     So a backfill that was stopped goes on after the last reported run, by calling this again.
     """
     spark = listing.sparkSession
-    listed = listed_events(listing)
+    listed = cut_lineage(filter_valid_created_at(listed_events(listing)))
     while True:
         done, cursor = last_stored_run(spark, f"{dst}/runs")
         start = first_run if done is None else done + every
