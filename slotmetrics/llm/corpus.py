@@ -12,10 +12,13 @@ from slotmetrics.llm.lines import drop_boilerplate_lines
 from slotmetrics.llm.mixing import mix_documents, tempered_shares
 from slotmetrics.llm.nearest import largest_inner_products
 from slotmetrics.llm.packing import pack_documents
+from slotmetrics.llm.phrases import collocations, frequent_phrases
 from slotmetrics.llm.quality import QualityModel, fit_quality, score_quality
 from slotmetrics.llm.repeats import remove_repeats
+from slotmetrics.llm.runs import collapse_runs, strongest_run
 from slotmetrics.llm.simhash import near_duplicates
 from slotmetrics.llm.token_counts import section_token_counts
+from slotmetrics.llm.toxicity import fit_toxicity, score_toxicity
 from slotmetrics.session import cut_lineage
 from slotmetrics.sources.tables import read_table
 
@@ -155,3 +158,31 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     scored = score_quality(docs, quality_model(spark, docs, root), column="score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, the terms it rests on, and whether it reaches one half."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, "doc_id"), "doc_id")
+    terms = F.array_distinct("hits.term").alias("terms")
+    return scored.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), terms)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(cut_lineage(frequent_phrases(read_table(spark, root, "documents"))))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Per document its runs of repeated words, the strongest of them, and digests of runs and remaining text."""
+    found = collapse_runs(docs, "doc_id").withColumn("best", strongest_run("runs"))
+    line = lambda run: F.concat(F.concat_ws(",", *(run[part].cast("string") for part in ("start", "length", "period"))), F.lit("\n"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
