@@ -46,7 +46,10 @@ def numbered_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, how much of it repeats in strings of 400 bytes, and a digest of the rest."""
+    """Per document, how much of it repeats in strings of 400 bytes, and the rest with its digest.
+
+    A character that was cut in the middle shows as a replacement character in ``text``.
+    """
     docs = remove_repeats(numbered_table(spark, root, "documents").select("row", "doc_id", "text"), row="row")
     lengths = F.transform("repeats", lambda r: r["end"] - r["start"])
     return docs.select(
@@ -55,6 +58,7 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
         F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
@@ -113,10 +117,11 @@ def text_form(text: Column) -> Column:
 def mixed(docs: DataFrame) -> DataFrame:
     """A sample of documents in which small sources, languages and topics weigh a little more.
 
-    A token counts as four bytes. Each share of tokens is raised to a power just under one. The
+    Documents without a topic column are told apart by the form of their text. A token counts as four bytes. Each share of tokens is raised to a power just under one. The
     sample has about as many tokens as the documents: some of the small ones come more than once.
     """
-    docs = docs.withColumn("topic", text_form(F.col("text")))
+    if "topic" not in docs.columns:
+        docs = docs.withColumn("topic", text_form(F.col("text")))
     tokens = F.ceil(F.octet_length("text") / 4)
     budget = docs.agg(F.sum(tokens)).first()[0] or 0
     return mix_documents(docs, "doc_id", tokens, {c: tempered_shares(docs, c, tokens, MIX_POWER) for c in ("source", "lang", "topic")}, budget=budget)

@@ -33,11 +33,14 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, key: str, text: str, language: str, sample: int = 500) -> TextModel:
-    """Gram frequencies of at most ``sample`` documents of each language, those of the least hash."""
+    """Gram frequencies of at most ``sample`` documents of each language, those of the least hash.
+
+    Without documents of known language the model knows no language.
+    """
     known = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(language).alias("language")).dropna(subset=["id", "language"])
     names = sorted(r[0] for r in known.select("language").distinct().collect())
     if not names:
-        raise ValueError("documents of known language are needed")
+        return TextModel([], np.zeros((0, _GRAMS)))
     chosen = [known.where(F.col("language") == name).select("id").orderBy(F.xxhash64("id"), "id").limit(sample) for name in names]
     ids = chosen[0]
     for more in chosen[1:]:
@@ -93,9 +96,12 @@ def identify_languages(
     the host's mix of languages, smoothed towards its domain's and that towards the whole table's;
     a page does not count towards its own prior. Null evidence says nothing, a null text is empty.
     Columns named ``language`` or ``probability`` are replaced. Ties go to the first language.
+    Both are null if the model knows no language.
     """
     count = len(model.languages)
     kept = [c for c in pages.columns if c not in ("language", "probability")]
+    if not count:
+        return pages.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
     evidence = {"declared": declared, "suffix": suffix, "host": host, "domain": domain}
     page = F.struct(F.struct(*kept).alias("row"), *(F.col(c).cast("string").alias(name) for name, c in evidence.items())).alias("page")
     rows = pages.select(page, F.col(text).alias("text"))

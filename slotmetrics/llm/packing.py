@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ from tokenizers import Tokenizer
 
 from slotmetrics.llm.buffers import utf8_bytes
 
-_WORDS_HELD = 400_000
-_OPEN_HELD = 2_000
+_BYTES_HELD = 32 << 20
+_BYTES_OF_ENTRY = 150
+_LONGEST_HELD = 64
 
 Piece = tuple[tuple[object, int], int, bytes]
 """A document's id and number of tokens, the ids before the piece, and its own ids."""
@@ -25,12 +27,14 @@ class WordIds(dict):
 
     For tokenizers that never join text across white space. Where a trial shows that letters go to
     the model in lower case and apart from punctuation, plain words skip the other steps. When it
-    holds very many words it starts afresh, but takes over those that are met again.
+    has grown to a fixed number of bytes it starts afresh, but takes over the words that are met
+    again. Very long words are not kept.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.before: dict[bytes, bytes] = {}
+        self.size = 0
         self.plain = self._encoded(b"Ab.,") == self._of_model(b"ab") + self._encoded(b".,")
 
     def _of_model(self, letters: bytes) -> bytes:
@@ -49,10 +53,12 @@ class WordIds(dict):
                 found = self._of_model(word)
             else:
                 found = self[letters.lower()] + (self[word[len(letters) :]] if letters != word else b"")
-        if len(self) >= _WORDS_HELD:
-            self.before = dict(self)
-            self.clear()
-        self[word] = found
+        if len(word) <= _LONGEST_HELD:
+            if self.size >= _BYTES_HELD:
+                self.before, self.size = dict(self), 0
+                self.clear()
+            self[word] = found
+            self.size += len(word) + len(found) + _BYTES_OF_ENTRY
         return found
 
 
@@ -62,10 +68,11 @@ class Packer:
     ``counts`` is the level array: how many partly filled windows hold that many tokens. A new
     piece goes to the fill level (zero for a new window) that leaves the least sum of squared
     counts, which keeps the levels varied, so that later pieces find a window they fill exactly.
+    More than ``open_windows`` partly filled ones are not held; they then fill each other up.
     """
 
-    def __init__(self, window: int) -> None:
-        self.window = window
+    def __init__(self, window: int, open_windows: int = 2_000) -> None:
+        self.window, self.open_windows = window, open_windows
         self.counts = np.zeros(window + 1, np.int64)
         self.windows: dict[int, list[list[Piece]]] = {}
 
@@ -84,7 +91,7 @@ class Packer:
             return [filled]
         self.windows.setdefault(level + tokens, []).append(filled)
         self.counts[level + tokens] += 1
-        return self.close() if self.counts.sum() > _OPEN_HELD else []
+        return self.close() if self.counts.sum() > self.open_windows else []
 
     def close(self) -> list[list[Piece]]:
         """Fill up the partly filled windows with each other's pieces, cut where a window ends.
@@ -108,13 +115,16 @@ class Packer:
         return done
 
 
-_SHARED: dict[str, WordIds] = {}
+@lru_cache(1)
+def _shared_words(tokenizer_file: str) -> WordIds:
+    """One for all tasks of a worker, as each would otherwise read the vocabulary and meet all words anew."""
+    return WordIds(tokenizer_file)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    words = _SHARED.setdefault(tokenizer_file, WordIds(tokenizer_file))
+def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, window: int, open_windows: int) -> Iterator[pa.RecordBatch]:
+    words = _shared_words(tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
-    packer, number = Packer(window), TaskContext.get().partitionId() << 40
+    packer, number = Packer(window, open_windows), TaskContext.get().partitionId() << 40
     kind = None
 
     def rows(done: list[list[Piece]]) -> pa.RecordBatch:
@@ -153,13 +163,14 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, w
         yield rows(packer.close())
 
 
-def pack_documents(docs: DataFrame, key: str, tokenizer_file: str, text: str = "text", end_id: int = 2, window: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, key: str, tokenizer_file: str, text: str = "text", end_id: int = 2, window: int = 4096, open_windows: int = 2_000) -> DataFrame:
     """Pieces of documents, placed in sequences of at most ``window`` tokens without gaps.
 
     A document is its text's token ids (a null text has none) and ``end_id``. Full windows are cut
     from long documents; the rest is packed by sum of squares within each partition, so documents
-    are cut only there and where the last open windows fill each other up. Each id lies in exactly
-    one piece. ``ids`` holds a piece's ids as little-endian 32-bit numbers, ``start`` counts its
+    are cut only there and where open windows fill each other up: the last ones, and all of them
+    when a partition holds more than ``open_windows``, which bounds its memory. Each id lies in
+    exactly one piece. ``ids`` holds a piece's ids as little-endian 32-bit numbers, ``start`` counts its
     document's ids before it, ``offset`` those before it in sequence ``sequence_id``. ``id`` is
     taken as it is, also if null or repeated: each row is a document of its own. The tokenizer must
     not join text across white space, and be readable under its path on every executor.
@@ -167,4 +178,4 @@ def pack_documents(docs: DataFrame, key: str, tokenizer_file: str, text: str = "
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(lambda b: _pack(b, tokenizer_file, end_id, window), schema)
+    return rows.mapInArrow(lambda b: _pack(b, tokenizer_file, end_id, window, open_windows), schema)

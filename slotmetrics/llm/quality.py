@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str = "text"
     """Fit on at most ``sample`` documents of each kind that ``labels`` (``key``, ``quality`` 0 or 1) marks.
 
     The rows taken are those with the least hash of their key, so they are the same in every run.
-    Both kinds must occur.
+    Without documents of both kinds nothing is learned, and every document just reaches ``threshold``.
     """
     marked = labels.where(F.col(key).isNotNull())
     chosen = [marked.where(F.col("quality") == kind).select(key, "quality").orderBy(F.xxhash64(key), key).limit(sample) for kind in (0, 1)]
@@ -98,7 +99,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str = "text"
     found = rows.mapInArrow(_with_features, "quality int, found array<double>").toPandas()
     good, bad = (np.array(found.found[found.quality == kind].tolist()) for kind in (1, 0))
     if not len(good) or not len(bad):
-        raise ValueError("labels of both kinds are needed")
+        size = len(features(b""))
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), -1e-6, threshold)
     return fit_pairs(good, bad, threshold=threshold)
 
 
@@ -111,12 +113,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", colu
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = utf8_bytes(batch["text"])
+            data, starts = utf8_bytes(pc.struct_field(batch["doc"], text))
             found = np.array([features(data[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:])])
             scores = model.scores(found) if len(found) else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(scores)], ["doc", "score"])
 
     kept = [c for c in docs.columns if c != column]
-    rows = docs.select(F.struct(*kept).alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(F.struct(*kept).alias("doc"))
     fields = rows.select("doc").schema.add("score", "double")
     return rows.mapInArrow(scored, fields).select("doc.*", F.col("score").alias(column))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -12,9 +13,11 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 """How byte-level vocabularies of this family part a text before merging."""
 
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 @cache
 def _encoding(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -26,6 +29,16 @@ def _encoding(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def _encoded(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The token ids of a text.
+
+    The last character of a gap goes with the next word. Very long gaps are cut there beforehand,
+    because the pattern would have to step back to that place, for which it has limited room.
+    """
+    cuts = [0, *(gap.end() - 1 for gap in _LONG_GAP.finditer(text) if gap.end() < len(text)), len(text)]
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts[:-1], cuts[1:])])
+
+
 def _counted(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
     encoding, lengths = _encoding(ranks_file)
     for batch in batches:
@@ -33,7 +46,7 @@ def _counted(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.
         for sections in batch["sections"].to_pylist():
             parts = [section or "" for section in sections or []]
             ends = np.cumsum([len(part.encode()) for part in parts])
-            token_ends = np.cumsum(lengths[encoding.encode_to_numpy("".join(parts), disallowed_special=())])
+            token_ends = np.cumsum(lengths[_encoded(encoding, "".join(parts))])
             token_starts = np.append(0, token_ends[:-1])[: len(token_ends)]
             first = np.searchsorted(ends, token_starts, "right")
             counts.append(np.bincount(first, minlength=len(parts)).tolist())

@@ -27,5 +27,11 @@ def test_every_stage_takes_odd_rows(spark, data_dir):
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
 
 
+def test_empty_documents_and_labels_give_no_rows(spark, data_dir, scratch):
+    for table in ("documents", "labels"):
+        spark.read.parquet(f"{data_dir}/odd/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
 def test_run_stores_every_stage(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/sf0.001").count() > 0

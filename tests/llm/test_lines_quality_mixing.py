@@ -73,8 +73,9 @@ def test_quality_learns_from_pairs(spark):
     right = [(s >= 0.3) == (i % 3 > 0) for i, s in scores if i is not None and 600 <= i < 900]
     assert sum(right) > 0.97 * len(right)
     assert score_quality(docs.limit(0), model).collect() == []
-    with pytest.raises(ValueError):
-        fit_quality(docs, labels.where("quality = 1"), "id")
+    untaught = fit_quality(docs.limit(0), labels, "id")
+    assert all(0.3 <= r.quality_score < 0.301 for r in score_quality(docs, untaught).collect())
+    assert score_quality(docs.limit(0), fit_quality(docs, labels.where("quality = 1"), "id")).collect() == []
 
 
 def test_pair_model_prefers_the_better_side():

@@ -25,7 +25,7 @@ TEXTS = [
 
 
 def test_ids_come_back_whole(spark, tokenizer_file, monkeypatch):
-    monkeypatch.setattr(packing, "_WORDS_HELD", 50)
+    monkeypatch.setattr(packing, "_BYTES_HELD", 9_000)
     rng = random.Random(1)
     texts = TEXTS + [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(rng.randint(0, 400))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, start int").repartition(3)
@@ -61,12 +61,23 @@ def test_piece_goes_where_squared_counts_stay_least():
     assert packer.counts.sum() == 1
 
 
-def test_open_windows_are_bounded(monkeypatch):
-    monkeypatch.setattr(packing, "_OPEN_HELD", 3)
-    packer = packing.Packer(100)
+def test_open_windows_are_bounded():
+    packer = packing.Packer(100, open_windows=3)
     done = [w for _ in range(50) for w in packer.add(((0, 60), 0, b"\0" * 240))] + packer.close()
     assert sum(len(ids) // 4 for w in done for _, _, ids in w) == 3000
 
 
+def test_words_held_stay_within_their_bytes(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "_BYTES_HELD", 20_000)
+    words, rng = packing.WordIds(tokenizer_file), random.Random(2)
+    # Made-up text: long stretches without a space, as in Chinese, among short words.
+    for i in range(2_000):
+        long = "".join(rng.choices("天地玄黄宇宙洪荒", k=300)).encode()
+        assert words[long] == words._encoded(long) and long not in words
+        assert words[b"w%d" % i] == words._encoded(b"w%d" % i)
+    held = sum(len(word) + len(ids) for word, ids in [*words.items(), *words.before.items()])
+    assert 0 < held + 150 * (len(words) + len(words.before)) < 3 * 20_000
+
+
 def test_empty_table(spark, tokenizer_file):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id int, text string"), "doc_id", tokenizer_file).collect() == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -95,6 +96,30 @@ def test_rows_keep_their_numbers_when_files_are_split_anew(spark, scratch):
     assert len(set(numbers[0].values())) == 1000
 
 
+def test_stored_documents_lose_every_repeated_string(spark, scratch):
+    rng = random.Random(7)
+    # Made-up texts: passages of about 400 bytes, with two-byte letters, shared by chance.
+    passage = lambda size: "".join(rng.choices("abcdefghé \n", k=size))
+    shared = [passage(size) for size in (330, 370, 390, 400, 450, 700)]
+    texts = ["".join(rng.choice([passage(rng.randint(0, 60)), rng.choice(shared)]) for _ in range(rng.randint(0, 5))) for _ in range(60)]
+    texts += [None, "", "x" * 399, "y" * 400, "z" * 401, passage(900)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    raw = [(t or "").encode() for t in texts]
+    starts = Counter(t[i : i + 400] for t in raw for i in range(len(t) - 399))
+    found = {r.doc_id: r for r in repeated_passages_removed(spark, scratch).collect()}
+    for i, text in enumerate(raw):
+        gone = bytearray(len(text))
+        for at in range(len(text) - 399):
+            if starts[text[at : at + 400]] > 1:
+                gone[at : at + 400] = b"\1" * 400
+        kept = bytes(b for b, out in zip(text, gone) if not out)
+        spans = sum(out and not before for before, out in zip(b"\0" + gone, gone))
+        r = found[i]
+        assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(text), sum(gone), spans, sha256(kept).hexdigest())
+        assert r.text == kept.decode(errors="replace")
+    assert sum(r.n_removed > 0 for r in found.values()) > 20
+
+
 def test_empty_stored_table(spark, scratch):
     spark.createDataFrame([], "doc_id int, text string").write.parquet(f"{scratch}/documents.parquet")
     assert repeated_passages_removed(spark, scratch).collect() == []

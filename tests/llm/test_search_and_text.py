@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slotmetrics.llm import nearest
 from slotmetrics.llm.language import fit_text_model, identify_languages
 from slotmetrics.llm.sketches import containment, fingerprint, sketch
-from slotmetrics.llm.token_counts import _encoding, section_token_counts
+from slotmetrics.llm.token_counts import SPLIT_PATTERN, _encoded, _encoding, section_token_counts
 
 
 @pytest.mark.parametrize("shard_points", [100, 8192])
@@ -72,6 +72,21 @@ def test_tokens_are_counted_by_section(spark):
     assert section_token_counts(frame.limit(0), "doc_id", "parts", ranks).collect() == []
 
 
+def test_gaps_of_any_length_keep_their_tokens(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = _encoding(ranks)[0]
+    plain = SPLIT_PATTERN.replace(r"\s++$|", "")
+    assert plain != SPLIT_PATTERN
+    stepping = tiktoken.Encoding("stepping", pat_str=plain, mergeable_ranks=encoding._mergeable_ranks, special_tokens={})
+    gaps = [" " * 10_001, "\n" * 20_000, " \n\t" * 5_000, "\n" * 9_999 + " ", "\u3000" * 12_000, " " * 10_000 + "\x1c"]
+    texts = ["a" + gap + rest for gap in gaps for rest in ("", "b c", "!", "9" + gap, "\x1fx", "'s")] + ["a \n b  ", "  ", "\n"]
+    for text in texts:
+        assert _encoded(encoding, text).tolist() == stepping.encode_ordinary(text)
+    frame = spark.createDataFrame([(1, ["a", "\n" * 3_000_000 + "b"]), (2, [" " * 1_500_000])], "id int, parts array<string>")
+    found = {r.id: r.section_tokens for r in section_token_counts(frame, "id", "parts", ranks).collect()}
+    assert found[1][0] == 1 and found[1][1] >= 1_000_000 and found[2][0] > 0
+
+
 def test_languages_fuse_evidence(spark):
     rng = random.Random(2)
     words = {"aa": ["the", "and", "of", "thing"], "bb": ["der", "und", "schon", "ein"], "cc": ["les", "eau", "que", "oui"]}
@@ -89,4 +104,6 @@ def test_languages_fuse_evidence(spark):
     assert len(found) == 404
     assert all(r.language == r.true for r in found if r.true)
     assert all(1 / 3 - 1e-9 <= r.probability <= 1 + 1e-9 for r in found)
+    unknown = fit_text_model(docs.limit(0), "id", "text", "lang")
+    assert {(r.language, r.probability) for r in identify_languages(pages, unknown, "text", "declared", "suffix", "host", "domain").collect()} == {(None, None)}
     assert identify_languages(pages.limit(0), model, "text", "declared", "suffix", "host", "domain").collect() == []
