@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmetrics.operators import ingestion
+from slotmetrics.operators.silver import flatten_invitee_events
 from slotmetrics.plans.inputs import _instant_sql
 from slotmetrics.session import ensure_utc, fresh_dir
-from slotmetrics.sources.landing import classify_webhook_requests, land_webhooks
+from slotmetrics.sources.landing import classify_webhook_requests, land_webhooks, scan_landed_webhooks
 from slotmetrics.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -94,6 +95,22 @@ def webhook_request_landing(spark: SparkSession, root: str, out: str | None = No
     )
 
 
+def webhook_log_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recover invitee events from the request log, to fill gaps in the landed feed.
+
+    Every accepted body is landed whole, then read back and parsed. A body that is no object
+    stays as a row without fields."""
+    ensure_utc(spark)
+    out = out or fresh_dir(spark, "webhook_log_replay")
+    land_webhooks(classify_webhook_requests(read_table(spark, root, "webhook_requests")), f"{out}/landed")
+    kept = ["request_id", "body"]
+    events = flatten_invitee_events(scan_landed_webhooks(spark, f"{out}/landed", kept), keep=kept)
+    return events.select(
+        "request_id", "received_at", "body", "webhook_event", "webhook_created_at",
+        "invitee_email", "invitee_status", "event_id", "event_type_uri",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) over views named after the raw tables.
 
@@ -117,20 +134,33 @@ SELECT q.uri, q.page, q.pos, q.listed_created_at,
 FROM qualifying q WHERE q.uri IS NULL OR q.uri NOT IN (SELECT uri FROM usable)
 """
 
-WEBHOOK_REQUEST_LANDING_SQL = """
-WITH req AS (SELECT DISTINCT ON (request_id) * FROM webhook_requests),
+_ANSWERED_CTES = """
+req AS (SELECT DISTINCT ON (request_id) * FROM webhook_requests),
 c AS (
-  SELECT request_id, timezone('UTC', received_at) AS received_at, method,
+  SELECT request_id, timezone('UTC', received_at) AS received_at, method, body,
     CASE WHEN method = 'GET' THEN 'health'
          WHEN (method IS NULL OR method = 'POST') AND (body IS NULL OR json_valid(body)) THEN 'stored'
          WHEN method IS NULL OR method = 'POST' THEN 'invalid'
          ELSE 'rejected' END AS outcome,
     coalesce(json_valid(body) AND NOT regexp_matches(body, '^\\s*null\\s*$'), false) AS body_value
   FROM req
-)
+)"""
+
+WEBHOOK_REQUEST_LANDING_SQL = "WITH " + _ANSWERED_CTES + """
 SELECT request_id, received_at, method, outcome,
        CAST(CASE outcome WHEN 'invalid' THEN 500 WHEN 'rejected' THEN 405 ELSE 200 END AS INTEGER) AS status_code,
        outcome = 'stored' AND body_value AS landed,
        CAST(received_at AS DATE) AS ingestion_date
 FROM c
 """
+
+WEBHOOK_LOG_REPLAY_SQL = "WITH " + _ANSWERED_CTES + f"""
+SELECT request_id, received_at, body,
+       json_extract_string(body, '$.event') AS webhook_event,
+       {_instant_sql("json_extract_string(body, '$.created_at')")} AS webhook_created_at,
+       json_extract_string(body, '$.payload.email') AS invitee_email,
+       json_extract_string(body, '$.payload.status') AS invitee_status,
+       json_extract_string(body, '$.payload.scheduled_event.uri') AS event_id,
+       json_extract_string(body, '$.payload.scheduled_event.event_type') AS event_type_uri
+FROM c WHERE outcome = 'stored' AND body_value
+"""

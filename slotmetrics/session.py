@@ -22,6 +22,11 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Count JSON objects that name a key twice as valid, as most parsers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job scratch tables.
 
