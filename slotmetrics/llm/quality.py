@@ -96,8 +96,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str = "text"
     chosen = [marked.where(F.col("quality") == kind).select(key, "quality").orderBy(F.xxhash64(key), key).limit(sample) for kind in (0, 1)]
     taken = F.broadcast(chosen[0].unionByName(chosen[1]).withColumnsRenamed({key: "id"}))
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(taken, "id").select("text", "quality")
-    found = rows.mapInArrow(_with_features, "quality int, found array<double>").toPandas()
-    good, bad = (np.array(found.found[found.quality == kind].tolist()) for kind in (1, 0))
+    found = rows.mapInArrow(_with_features, "quality int, found array<double>").toArrow()
+    good, bad = (np.array(found.filter(pc.field("quality") == kind)["found"].to_pylist()) for kind in (1, 0))
     if not len(good) or not len(bad):
         size = len(features(b""))
         return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), -1e-6, threshold)

@@ -16,6 +16,7 @@ in another. Strings are compared where they can meet:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +43,19 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
-_UP = _powers(_ODD, 2 << 20)
-_DOWN = _powers(pow(_ODD, -1, 1 << 64), 2 << 20)
+@cache
+def _scales() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse. Built where texts are hashed, as they take 32 MB."""
+    return _powers(_ODD, 2 << 20), _powers(pow(_ODD, -1, 1 << 64), 2 << 20)
 
 
 def _rolling_hashes(text: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes from each position on."""
     n = len(text)
+    up, down = _scales()
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[text] * _UP[:n], out=sums[1:])
-    hashes = (sums[length:] - sums[:-length]) * _DOWN[: n - length + 1]
+    np.cumsum(_BYTE_CODES[text] * up[:n], out=sums[1:])
+    hashes = (sums[length:] - sums[:-length]) * down[: n - length + 1]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes

@@ -13,8 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -204,6 +202,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str = "text
     The rows taken are those with the least hash of their key, so they are the same in every run.
     Without documents of both kinds nothing is learned, and every score is 0.
     """
+    # Loaded here, as it takes much memory that the other corpus jobs can do without.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
     marked = labels.where(F.col(key).isNotNull())
     chosen = [marked.where(F.col("toxic") == kind).select(key, "toxic").orderBy(F.xxhash64(key), key).limit(sample) for kind in (0, 1)]
     taken = F.broadcast(chosen[0].unionByName(chosen[1]).withColumnRenamed(key, "id"))
