@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from slotmetrics.llm.buffers import utf8_bytes
 
-_BYTES_HELD = 32 << 20
+_BYTES_HELD = 48 << 20
 _BYTES_OF_ENTRY = 150
 _LONGEST_HELD = 64
 
@@ -22,6 +23,10 @@ Piece = tuple[tuple[object, int], int, bytes]
 """A document's id and number of tokens, the ids before the piece, and its own ids."""
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids of each word, as little-endian 32-bit numbers, encoded when first met.
 
@@ -33,15 +38,16 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.before: dict[bytes, bytes] = {}
         self.size = 0
         self.plain = self._encoded(b"Ab.,") == self._of_model(b"ab") + self._encoded(b".,")
 
     def _of_model(self, letters: bytes) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters.decode())], "<u4").tobytes()
+        return _as_bytes([token.id for token in self.model.tokenize(letters.decode())])
 
     def _encoded(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return _as_bytes(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
         found = self.before.get(word)
