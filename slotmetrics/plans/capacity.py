@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmetrics.operators import intervals
+from slotmetrics.operators import cover, intervals
 from slotmetrics.plans.inputs import BOOKING_FACT_CTES, hosted_events, newest_events
+from slotmetrics.session import cut_lineage
 from slotmetrics.sources.tables import read_table
 
 
@@ -25,6 +26,20 @@ def organizer_open_slots(spark: SparkSession, root: str) -> DataFrame:
     return intervals.organizer_open_slots(read_table(spark, root, "staff_hours"), busy)
 
 
+def meeting_cover_plan(spark: SparkSession, root: str) -> DataFrame:
+    """A free colleague for each meeting outside its hosts' working hours, such as during leave.
+
+    Staff stay busy with meetings they host, even with those that someone else covers.  Where
+    nobody is free ``cover_email`` is NULL.
+    """
+    shifts = read_table(spark, root, "staff_hours")
+    active = hosted_events(spark, root).where("status = 'active'")
+    meetings = cut_lineage(active.select("event_id", "organizer_email", "start_time", "end_time", "hosts"))
+    needing = cut_lineage(cover.meetings_needing_cover(meetings, shifts).drop("hosts"))
+    busy = meetings.select(F.explode("hosts").alias("organizer_email"), "start_time", "end_time")
+    return needing.join(cover.assign_cover(needing, shifts, busy), "event_id", "left")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) over views named after the raw tables.
 
