@@ -39,6 +39,33 @@ def test_nearest_match_a_full_comparison(spark, monkeypatch, shard_points):
     assert nearest.largest_inner_products(frame.limit(0), frame.limit(0)).collect() == []
 
 
+def test_most_regions_of_clustered_vectors_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_SHARD_POINTS", 50)
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-1000, 1000, (32, 8))
+    vectors = np.repeat(centres, 100, axis=0) + rng.integers(-20, 21, (3200, 8))
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<long>")
+    searched = spark.sparkContext.accumulator(0)
+    search = nearest._search
+
+    def counted(k):
+        inner = search(k)
+
+        def count(points, queries):
+            searched.add(len(points) * len(queries))
+            return inner(points, queries)
+
+        return count
+
+    monkeypatch.setattr(nearest, "_search", counted)
+    found = nearest.largest_inner_products(frame, frame.where("id % 50 = 0")).collect()
+    assert searched.value < 64 * 3200 / 4
+    scores = vectors @ vectors.T
+    for query in range(0, 3200, 50):
+        expected = sorted((-score, i) for i, score in enumerate(scores[query].tolist()) if i != query)[:10]
+        assert sorted((-r.score, r.vec_id) for r in found if r.query_id == query) == expected
+
+
 def test_sketches_estimate_containment(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdeé", k=5)) for _ in range(5000)]
