@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SHARES = 64
+from slotmetrics.llm.shares import large_groups
 
 
 def drop_boilerplate_lines(pages: DataFrame, site: str, text: str = "text", ratio: float = 0.005, least_pages: int = 5) -> DataFrame:
@@ -19,8 +19,8 @@ def drop_boilerplate_lines(pages: DataFrame, site: str, text: str = "text", rati
     null texts stay null.
 
     Lines are counted with partial sums before the shuffle. A site has at most (mean lines a page)
-    / ``ratio`` lines over the limit, so the list joined to its pages stays short. The pages of each
-    site are dealt to many shares for that join, so a site with very many does not fill one task.
+    / ``ratio`` lines over the limit, so the list joined to its pages stays short. The pages of
+    large sites are dealt to shares for that join, the more pages the more shares.
     """
     line_hash = lambda line: F.xxhash64(F.trim(line))
     lines = F.split(F.col(text), "\n")
@@ -29,9 +29,13 @@ def drop_boilerplate_lines(pages: DataFrame, site: str, text: str = "text", rati
     totals = own.groupBy("site").agg(F.count("*").alias("total"))
     counts = own.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("found")).where(F.col("found") >= least_pages)
     common = counts.join(totals, "site").where(F.col("found") > ratio * F.col("total")).groupBy("site").agg(F.collect_list("line").alias("common"))
-    common = common.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
-    rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("site"), lines.alias("lines"), (F.monotonically_increasing_id() % _SHARES).cast("int").alias("share"))
-    rows = rows.join(common, ["site", "share"], "left")
+    large = F.broadcast(large_groups(totals, "total").select("site", "shares"))
+    shares = F.coalesce("shares", F.lit(1))
+    common = common.join(large, "site", "left").select("site", "common", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("site"), lines.alias("lines"), F.monotonically_increasing_id().alias("row"))
+    share = F.when(F.col("site").isNull(), F.hash("row")).otherwise((F.col("row") % shares).cast("int"))
+    rows = rows.join(large, "site", "left").withColumn("share", share)
+    rows = rows.select("page", "site", "lines", "share").join(common, ["site", "share"], "left")
     kept = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("common", line_hash(x)), F.lit(False)) | (F.trim(x) == ""))
     rows = rows.select("page", "lines", kept.alias("kept"))
     some = F.exists("kept", lambda x: F.trim(x) != "") & (F.size("kept") < F.size("lines"))

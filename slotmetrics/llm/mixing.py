@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotmetrics.llm.shares import large_groups
 from slotmetrics.session import cut_lineage
 
-_SHARES = 64
-"""Into so many parts the documents of each combination are dealt, as one may hold very many."""
-
 
 def tempered_shares(docs: DataFrame, column: str, tokens: Column, power: float) -> DataFrame:
     """``value``, ``share``: each value's share of tokens raised to ``power``, so small ones gain."""
@@ -62,15 +63,19 @@ def mix_documents(docs: DataFrame, key: str, tokens: Column, targets: dict[str,
 
     The draw is a hash of ``key`` and ``seed``: the same in every run, and rows with equal keys stay
     or go together. Documents without tokens, or with a value that has no target, go. A null value
-    is a value like others.
+    is a value like others. The documents of large combinations are dealt to shares by their number.
     """
     names = list(targets)
-    rows = docs.select(F.struct("*").alias("doc"), *(F.col(c).alias(f"by{i}") for i, c in enumerate(names)), tokens.alias("tokens"), (F.monotonically_increasing_id() % _SHARES).cast("int").alias("share"))
+    rows = docs.select(F.struct("*").alias("doc"), *(F.col(c).alias(f"by{i}") for i, c in enumerate(names)), tokens.alias("tokens"), F.monotonically_increasing_id().alias("row"))
     by = [f"by{i}" for i in range(len(names))]
-    cells = cut_lineage(rows.groupBy(*by).agg(F.sum("tokens").alias("tokens")))
+    cells = cut_lineage(rows.groupBy(*by).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")))
+    large = F.broadcast(large_groups(cells).select(*(F.col(b).alias(f"{b}_large") for b in by), "shares"))
+    shares = F.coalesce("shares", F.lit(1))
+    in_large = lambda of: reduce(and_, (F.col(f"{b}{of}").eqNullSafe(F.col(f"{b}_large")) for b in by))
     ratio = F.col("weight") / F.col("tokens")
     fitted = rake(cells, dict(zip(by, targets.values()))).select(*(F.col(b).alias(f"{b}_of") for b in by), ratio.alias("ratio"))
-    dealt = fitted.withColumn("share_of", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+    dealt = fitted.join(large, in_large("_of"), "left").select(*fitted.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("share_of"))
+    rows = rows.join(large, in_large(""), "left").select(*rows.columns, (F.col("row") % shares).cast("int").alias("share"))
     if budget is None:
         copies = F.col("ratio") / F.lit(fitted.agg(F.max("ratio")).first()[0] or 1.0)
     else:

@@ -13,6 +13,7 @@ from slotmetrics.llm.corpus import page_lines_removed
 from slotmetrics.llm.lines import drop_boilerplate_lines
 from slotmetrics.llm.mixing import mix_documents, rake
 from slotmetrics.llm.quality import features, fit_pairs, fit_quality, score_quality
+from slotmetrics.llm.shares import large_groups
 
 
 def test_lines_drop_by_share_of_site(spark):
@@ -49,6 +50,21 @@ def test_lines_of_one_section_go(spark):
     assert sum(r.dropped_lines for r in found) == 40
 
 
+def test_large_groups_are_shared_out_and_keep_their_rows(spark):
+    groups = spark.createDataFrame([("a", 25_000), ("b", 10_000), (None, 10_001), ("c", 1)], "site string, rows long")
+    assert {(r.site, r.shares) for r in large_groups(groups).collect()} == {("a", 3), (None, 2)}
+    assert large_groups(groups.limit(0)).collect() == []
+    # Made-up pages: a site of 25,000, one of 200 and pages without a site, a menu on every tenth.
+    pages = spark.range(40_200).select("id", F.expr("case when id < 25000 then 'large' when id < 25200 then 'small' end").alias("host"))
+    pages = pages.withColumn("text", F.expr("concat('own ', id, if(id % 10 = 0, '\nmenu', ''))"))
+    found = drop_boilerplate_lines(pages, "host")
+    counts = {r.host: (r.n, r.own, r.menus, r.dropped) for r in found.groupBy("host").agg(F.count("*").alias("n"), F.countDistinct("id").alias("own"), F.count_if(F.col("text").contains("menu")).alias("menus"), F.sum("dropped_lines").alias("dropped")).collect()}
+    assert counts == {"large": (25_000, 25_000, 0, 2500), "small": (200, 200, 0, 20), None: (15_000, 15_000, 1500, 0)}
+    even = {"host": pages.select(F.col("host").alias("value")).distinct().withColumn("share", F.lit(1.0))}
+    mixed = {r.host: r["count"] for r in mix_documents(pages, "id", F.lit(10), even, budget=402_000).groupBy("host").count().collect()}
+    assert len(mixed) == 3 and all(n == pytest.approx(13_400, rel=0.03) for n in mixed.values())
+
+
 def test_page_lines_go_by_host(spark, scratch):
     # Made-up pages: one menu on every page of a host, and once on another host.
     page = "<html><style>p{}</style><body><ul><li><a href='/'>Home</a></li></ul><!-- x --><p>Own <b>text</b> %d</p></body></html>"
