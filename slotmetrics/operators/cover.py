@@ -34,7 +34,8 @@ def meetings_needing_cover(meetings: DataFrame, shifts: DataFrame) -> DataFrame:
     hosted = meetings.select("event_id", "start_time", "end_time", F.explode("hosts").alias("host"))
     hosted = hosted.withColumn("day", floor_to(F.unix_micros("start_time"), DAY_US))
     contained = hosted.join(by_day, ["host", "day"]).where("slot_start <= start_time and end_time <= slot_end")
-    employed = hosted.join(working.select("host").distinct(), "host", "left_semi")
+    days = hosted.select("host", "day").distinct().join(working.select("host").distinct(), "host", "left_semi")
+    employed = hosted.join(days, ["host", "day"], "left_semi")
     needing = employed.select("event_id").distinct().join(contained.select("event_id"), "event_id", "left_anti")
     return meetings.join(needing, "event_id", "left_semi")
 
