@@ -10,8 +10,9 @@ import pytest
 
 from slotmetrics.plans.feeds import event_page_files_to_silver, feed_health_by_day, spend_file_records, webhook_files_to_silver
 from slotmetrics.plans.ingest import webhook_log_replay
-from slotmetrics.schemas import EVENT_PAGE_DDL
-from slotmetrics.sources.landing import WEBHOOK_LANDED_DDL, ingest_daily_spend, read_spend_files
+from slotmetrics.schemas import EVENT_PAGE_DDL, WEBHOOK_BODY_DDL
+from slotmetrics.sources import landing
+from slotmetrics.sources.landing import WEBHOOK_LANDED_DDL, ingest_daily_spend, read_spend_files, store_documents
 
 
 def _write(root: str, path: str, text: str) -> None:
@@ -77,6 +78,31 @@ def test_webhook_files_give_back_their_ids(spark, scratch):
     assert [r.source_file for r in spark.read.parquet(f"{scratch}/out/unreadable_files").collect()] == ["2025/03/09/cut.json"]
 
 
+def test_folders_are_listed_in_parts(spark, scratch, monkeypatch):
+    days = {f"2025/03/0{day}": 4 for day in range(1, 6)} | {"2025/03/a[1] {b}": 3, "2025/04/01": 120, "2025": 2, "2025/_kept=1": 1, "2025/_hidden": 1}
+    for folder, count in days.items():
+        for i in range(count):
+            _write(f"{scratch}/in", f"{folder}/{i}.json", json.dumps(BODY))
+    whole = landing.read_documents(spark, f"{scratch}/in", WEBHOOK_BODY_DDL)
+    listed, read = [], landing.read_documents
+
+    def watched(*args):
+        found = read(*args)
+        listed.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(landing, "read_documents", watched)
+    store_documents(spark, f"{scratch}/in", WEBHOOK_BODY_DDL, f"{scratch}/out", listed=10)
+    stored = spark.read.parquet(f"{scratch}/out")
+    assert stored.count() == sum(listed) == sum(days.values()) - 1
+    assert stored.exceptAll(whole).count() == 0
+    # One folder's own files are listed together; everything else keeps to the bound.
+    assert max(listed) <= 120 and sorted(listed)[-2] <= 10
+    os.makedirs(f"{scratch}/empty")
+    store_documents(spark, f"{scratch}/empty", WEBHOOK_BODY_DDL, f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out").count() == 0
+
+
 def test_replay_keeps_bodies_of_any_kind(spark, scratch):
     bodies = [json.dumps(BODY, indent=2), json.dumps([BODY]), '"text"', "17", "true", " null ", None, "", '{"event": "caf\\u00e9", "more": [1]}', '{"payload": "text", "created_at": "soon"}', "{oops"]
     rows = [(f"r{i}", dt.datetime(2025, 3, 1, 12), None if i % 2 else "POST", body) for i, body in enumerate(bodies)]
