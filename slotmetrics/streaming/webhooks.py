@@ -209,26 +209,41 @@ def read_invitee_state(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*STATE_COLUMNS)
 
 
+# Rows of one day of sending that are compared and written together.
+ROWS_PER_SHARE = 250_000
+
+
 def append_new_groups(table: str):
     """A ``foreachBatch`` function that adds the first copy of each delivery not yet in ``table``.
 
     Copies were sent at the same time, so they share a partition by the day of sending,
     and only the days of the batch are looked up.  A retried batch finds what it has
-    already written and adds the rest.
+    already written and adds the rest.  Rows are shuffled once, by day and, on very full
+    days, by shares of it: copies meet there, and each day is written in few files.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("_copy_key").agg(
-            F.min_by(F.struct(*SILVER_INVITEE_COLUMNS), F.struct("received_at", "delivery_id")).alias("_first")
-        )
-        new = first.select("_copy_key", "_first.*").withColumn("sent_on", F.to_date("webhook_created_at"))
+        sent = batch.withColumn("sent_on", F.to_date("webhook_created_at"))
+        days = {r["sent_on"]: r["count"] for r in sent.groupBy("sent_on").count().collect()}
+        rows = sent.select("sent_on", "_copy_key", F.struct(*SILVER_INVITEE_COLUMNS).alias("_row"))
         stored = scan_parquet_if_exists(batch.sparkSession, table)
         if stored is not None:
-            days = [r[0] for r in batch.select(F.to_date("webhook_created_at")).distinct().collect()]
             sent_on = F.col("sent_on").cast("date")
             known = stored.where(sent_on.isin([d for d in days if d is not None]) | (sent_on.isNull() & F.lit(None in days)))
-            new = new.join(known.select("_copy_key"), "_copy_key", "left_anti")
-        new.hint("rebalance", "sent_on").write.mode("append").partitionBy("sent_on").parquet(table)
+            rows = rows.unionByName(known.select(sent_on.alias("sent_on"), "_copy_key"), allowMissingColumns=True)
+        shares = 1 + max(days.values(), default=0) // ROWS_PER_SHARE
+        place = ["sent_on", "_share"]
+        groups = (
+            rows.withColumn("_share", F.pmod(F.xxhash64("_copy_key"), F.lit(shares)))
+            .repartition(*place)
+            .groupBy(*place, "_copy_key")
+            .agg(
+                F.min_by("_row", F.when(F.col("_row").isNotNull(), F.struct("_row.received_at", "_row.delivery_id"))).alias("_first"),
+                F.bool_or(F.col("_row").isNull()).alias("_known"),
+            )
+        )
+        new = groups.where(~F.col("_known")).select("_copy_key", "_first.*", "sent_on")
+        new.write.mode("append").partitionBy("sent_on").parquet(table)
 
     return append
 
